@@ -337,3 +337,246 @@ def stats_by_split(spark: SparkSession, root: str, split: RatioSplit | ListSplit
     """General statistics per set and for all sets together (``full``)."""
     ds = _ds(spark, root)
     return stat_ops.stats_by_split(ds.surviving(), ds.assignment(split))
+
+
+# --- pixels --------------------------------------------------------------------
+
+def image_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Every image file: decodable or not, pixel size and stored channels."""
+    from boxwright.operators.pixels import image_headers as headers
+    return headers(_ds(spark, root).tables.image_files)
+
+
+def image_channel_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population variance of R, G, B per decodable image."""
+    from boxwright.operators.pixels import image_channel_moments as moments
+    return moments(_ds(spark, root).tables.image_files).select(
+        "path", "stem", "pixels", "mean_r", "mean_g", "mean_b", "var_r", "var_g", "var_b")
+
+
+def assigned_image_moments(ds: Dataset, split=DEFAULT_SPLIT) -> DataFrame:
+    """Moments of the images of assigned stems, each image once."""
+    from boxwright.operators.pixels import image_channel_moments as moments
+    stems = ds.assignment(split).select("stem").distinct()
+    paths = ds.paired.join(stems, "stem", "left_semi").select(F.col("image_path").alias("path"))
+    files = ds.tables.image_files.join(paths, "path", "left_semi")
+    return moments(files)
+
+
+def dataset_channel_stats(spark: SparkSession, root: str, std: str = "within") -> DataFrame:
+    """Per-channel normalisation constants over all assigned images."""
+    from boxwright.operators.pixels import dataset_channel_stats as channel_stats
+    return channel_stats(assigned_image_moments(_ds(spark, root)), std)
+
+
+def dimension_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Paired images whose decoded size differs from the declared size."""
+    from boxwright.operators.pixels import dimension_mismatches as mismatches
+    from boxwright.operators.pixels import image_headers as headers
+    ds = _ds(spark, root)
+    files = ds.tables.image_files.join(ds.paired.select(F.col("image_path").alias("path")), "path", "left_semi")
+    return mismatches(ds.paired, headers(files))
+
+
+def crop_manifest(spark: SparkSession, root: str, raw_ids=DEFAULT_CROP_RAW_IDS,
+                  min_area: int = DEFAULT_CROP_MIN_AREA) -> DataFrame:
+    """Boxes selected by raw class id and area, each with its crop file name."""
+    from boxwright.operators.crops import crop_manifest as manifest
+    ds = _ds(spark, root)
+    return manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area)
+
+
+def crop_objects(spark: SparkSession, root: str, raw_ids=DEFAULT_CROP_RAW_IDS,
+                 min_area: int = DEFAULT_CROP_MIN_AREA) -> DataFrame:
+    """Each manifest box cut out of its decoded image as an RGB block."""
+    from boxwright.operators.crops import crop_manifest as manifest
+    from boxwright.operators.pixels import crop_objects as crops
+    ds = _ds(spark, root)
+    return crops(manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area), ds.tables.image_files)
+
+
+# --- COCO tables and records -------------------------------------------------------
+
+def _coco_images(ds: Dataset, split=DEFAULT_SPLIT) -> DataFrame:
+    from boxwright.operators.coco import coco_images as images
+    return images(ds.assignment(split), ds.paired)
+
+
+def coco_images(spark: SparkSession, root: str, split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Each set's images for a COCO export; ids restart at 1 in every set."""
+    return _coco_images(_ds(spark, root), split).select(
+        "split", "id", "stem", "file_name", "width", "height", "license")
+
+
+def _coco_annotations(ds: Dataset, split=DEFAULT_SPLIT, class_map=tax.ClassMap()) -> DataFrame:
+    from boxwright.operators.coco import coco_annotations as annotations
+    return annotations(ds.surviving(class_map), _coco_images(ds, split))
+
+
+def coco_annotations(spark: SparkSession, root: str, split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Surviving boxes as COCO annotations; ids continue across sets."""
+    return _coco_annotations(_ds(spark, root), split).select(
+        "split", "id", "image_id", "category_id", "bbox", "area", "iscrowd", "segmentation")
+
+
+def _detection_examples(ds: Dataset, split=DEFAULT_SPLIT, class_map=tax.ClassMap()) -> DataFrame:
+    from boxwright.operators.coco import detection_examples as examples
+    return examples(_coco_images(ds, split), ds.surviving(class_map), ds.tables.image_files)
+
+
+def detection_examples(spark: SparkSession, root: str, split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """One training record per assigned image: bytes, size and per-box arrays."""
+    return _detection_examples(_ds(spark, root), split).select(
+        "split", "stem", "image", "width", "height", "xmins", "ymins", "xmaxs", "ymaxs", "class_ids", "class_names")
+
+
+# --- exports -------------------------------------------------------------------------
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    from boxwright.settings import run_folder
+    return out or run_folder(spark, name)
+
+
+def write_csv_export(spark: SparkSession, root: str, out: str | None = None,
+                     split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write ``<set>_labels.csv`` per set; returns the written rows with their set."""
+    from boxwright.sinks.exports import csv_rows, write_csv
+    ds = _ds(spark, root)
+    rows = csv_rows(ds.surviving(), ds.assignment(split))
+    write_csv(rows, _out(spark, "csv_export", out), ds.split_names(split))
+    return rows.select("split", "filename", "width", "height", "class", "xmin", "ymin", "xmax", "ymax")
+
+
+def write_split_lists(spark: SparkSession, root: str, out: str | None = None,
+                      split: RatioSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write ``<set>_file_list.txt`` per set; returns its lines."""
+    from boxwright.sinks.exports import split_list_lines
+    from boxwright.sinks.exports import write_split_lists as write_lists
+    ds = _ds(spark, root)
+    lines = split_list_lines(ds.assignment(split))
+    write_lists(lines, _out(spark, "split_lists", out), ds.split_names(split))
+    return lines
+
+
+def write_label_map(spark: SparkSession, root: str, out: str | None = None,
+                    class_map: tax.ClassMap = tax.ClassMap()) -> DataFrame:
+    """Write the label map, the id map and the class lists; returns the label map."""
+    from boxwright.sinks.exports import write_label_map as write_map
+    res = _ds(spark, root).resolution(class_map)
+    cats = tax.coco_categories(res)
+    write_map(cats, tax.class_id_mapping(res), tax.class_audit(res), _out(spark, "label_map", out),
+              remapped=class_map.remap is not None)
+    return cats.select("id", "name")
+
+
+def label_map_pbtxt(spark: SparkSession, root: str, class_map: tax.ClassMap = tax.ClassMap()) -> DataFrame:
+    """The text label map shipped with record exports, as one row."""
+    from boxwright.sinks.exports import label_map_pbtxt as pbtxt
+    return pbtxt(tax.coco_categories(_ds(spark, root).resolution(class_map)))
+
+
+def write_yolo_export(spark: SparkSession, root: str, out: str | None = None,
+                      split: RatioSplit | ListSplit = DEFAULT_SPLIT, name: str = "dataset",
+                      prefix: str = "data") -> DataFrame:
+    """Write YOLO label files, image lists and side files (compacted class ids)."""
+    from boxwright.operators.exports import export_paths as paths
+    from boxwright.sinks.exports import write_yolo, yolo_label_files
+    ds = _ds(spark, root)
+    cmap = tax.ClassMap(compact=True)
+    assignment = ds.assignment(split)
+    files = yolo_label_files(assignment, box_ops.yolo_label_lines(ds.surviving(cmap)))
+    write_yolo(files, paths(assignment, prefix, "png"), tax.class_names(ds.resolution(cmap)),
+               _out(spark, "yolo_export", out), ds.split_names(split), name, prefix)
+    return files.select("split", "stem", "rel_path", "content", "n_lines")
+
+
+def _write_coco(ds: Dataset, out: str, split=DEFAULT_SPLIT):
+    from boxwright.sinks.exports import write_coco
+    images = _coco_images(ds, split)
+    annotations = _coco_annotations(ds, split)
+    categories = tax.coco_categories(ds.resolution())
+    write_coco(images, annotations, categories, out, ds.split_names(split))
+    return images, annotations, categories
+
+
+def write_coco_export(spark: SparkSession, root: str, out: str | None = None,
+                      split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write one COCO instances document per set; returns per-set record counts."""
+    ds = _ds(spark, root)
+    images, annotations, categories = _write_coco(ds, _out(spark, "coco_export", out), split)
+    n_cat = categories.agg(F.count(F.lit(1)).alias("categories"))
+    per_set = images.groupBy("split").agg(F.count(F.lit(1)).alias("images"))
+    anns = annotations.groupBy("split").agg(F.count(F.lit(1)).alias("annotations"),
+                                            F.min("id").alias("min_annotation_id"),
+                                            F.max("id").alias("max_annotation_id"))
+    from boxwright.operators.common import with_scalars
+    return (with_scalars(per_set.join(anns, "split", "left"), n_cat)
+            .select("split", "images", F.coalesce("annotations", F.lit(0)).cast("long").alias("annotations"),
+                    F.col("categories").cast("long").alias("categories"), "min_annotation_id", "max_annotation_id"))
+
+
+def verify_coco_export(spark: SparkSession, root: str, out: str | None = None,
+                       split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write a COCO export, reload its first set and map categories to training indices."""
+    import os
+
+    from boxwright.sinks.exports import verify_coco
+    ds = _ds(spark, root)
+    folder = _out(spark, "coco_verify", out)
+    _write_coco(ds, folder, split)
+    first = ds.split_names(split)[0]
+    return verify_coco(spark, os.path.join(folder, "annotations", f"instances_{first}.json"))
+
+
+def export_images(spark: SparkSession, root: str, out: str | None = None,
+                  split: RatioSplit | ListSplit = DEFAULT_SPLIT, ext: str = "png") -> DataFrame:
+    """Copy assigned images into their set folders, skipping files already present."""
+    from boxwright.operators.exports import export_paths as paths
+    from boxwright.settings import checkpoint_root
+    from boxwright.sinks.media import export_images as copy_images
+    from boxwright.sinks.media import plan_image_export
+    ds = _ds(spark, root)
+    folder = _out(spark, "image_export", out)
+    checkpoint_root(spark)
+    plan = plan_image_export(paths(ds.assignment(split), "data", ext), ds.paired, folder).checkpoint()
+    copy_images(plan, ds.tables.image_files, folder, ext)
+    return plan.select("split", "stem", "dest_path", "action")
+
+
+def write_crops(spark: SparkSession, root: str, out: str | None = None, raw_ids=DEFAULT_CROP_RAW_IDS,
+                min_area: int = DEFAULT_CROP_MIN_AREA) -> DataFrame:
+    """Write the classification dataset: a folder per requested class, one file per crop."""
+    from boxwright.operators.crops import crop_folders, crop_manifest
+    from boxwright.operators.pixels import crop_objects as cut
+    from boxwright.settings import checkpoint_root
+    from boxwright.sinks.media import write_crops as write
+    ds = _ds(spark, root)
+    checkpoint_root(spark)
+    crops = cut(crop_manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area), ds.tables.image_files).checkpoint()
+    folders = crop_folders(ds.tables.class_catalog, raw_ids)
+    names = [r["folder"] for r in folders.collect()]
+    write(crops, names, _out(spark, "crops", out))
+    counts = (crops.where(~F.col("empty"))
+              .groupBy(F.substring_index("rel_path", "/", 1).alias("folder"))
+              .agg(F.count(F.lit(1)).alias("crops")))
+    return (folders.join(counts, "folder", "left")
+            .select("raw_id", "folder", F.coalesce("crops", F.lit(0)).cast("long").alias("crops")))
+
+
+def write_tfrecord_export(spark: SparkSession, root: str, out: str | None = None,
+                          split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write sharded TFRecord files per set, the CSV tables and ``label_map.pbtxt``;
+    returns the number of records per set."""
+    import os
+
+    from boxwright.sinks.exports import csv_rows, label_map_pbtxt as pbtxt, write_csv
+    from boxwright.sinks.media import write_tfrecord
+    ds = _ds(spark, root)
+    folder = _out(spark, "tfrecord_export", out)
+    examples = _detection_examples(ds, split)
+    write_tfrecord(examples, folder)
+    write_csv(csv_rows(ds.surviving(), ds.assignment(split)), folder, ds.split_names(split))
+    text = pbtxt(tax.coco_categories(ds.resolution())).first()["content"]
+    with open(os.path.join(folder, "label_map.pbtxt"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return examples.groupBy("split").agg(F.count(F.lit(1)).alias("records"))

@@ -43,21 +43,19 @@ def md5_prefix_bucket(key: Column, hex_digits: int = 3) -> Column:
     return F.substring(key, 1, hex_digits)
 
 
-def string_boundaries(df: DataFrame, col: str, n_buckets: int = 256, sample_rows: int = 50_000) -> list[str]:
+def string_boundaries(df: DataFrame, col: str, n_buckets: int = 256, sample_rows: int = 100_000,
+                      sample_modulus: int = 1024) -> list[str]:
     """Approximate quantiles of a string column from a bounded deterministic sample.
 
-    The sample is chosen by a hash of the value, not by ``rand``, so it does
-    not depend on partitioning; at most ``2 * sample_rows`` values reach the
-    driver.
+    About one value in ``sample_modulus`` is sampled by a hash of the value
+    (not by ``rand``, so the sample does not depend on partitioning), and at
+    most ``sample_rows`` values reach the driver.  Small inputs give no
+    boundaries, which means a single bucket.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    modulus = max(1, total // sample_rows)
-    sample = (df.select(col).where(F.pmod(F.xxhash64(col), F.lit(modulus)) == 0)
-              .limit(2 * sample_rows).collect())
+    sample = (df.select(col).where(F.pmod(F.xxhash64(col), F.lit(sample_modulus)) == 0)
+              .limit(sample_rows).collect())
     values = sorted({r[0] for r in sample if r[0] is not None}, key=lambda s: s.encode("utf-8"))
-    if len(values) <= 1:
+    if len(values) < 2:
         return []
     step = max(1, len(values) // n_buckets)
     return values[step::step][: n_buckets - 1]
