@@ -392,7 +392,8 @@ def crop_objects(spark: SparkSession, root: str, raw_ids=DEFAULT_CROP_RAW_IDS,
     from boxwright.operators.crops import crop_manifest as manifest
     from boxwright.operators.pixels import crop_objects as crops
     ds = _ds(spark, root)
-    return crops(manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area), ds.tables.image_files)
+    return crops(manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area), ds.tables.image_files).select(
+        "rel_path", "stem", "crop_width", "crop_height", "empty", "pixels")
 
 
 # --- COCO tables and records -------------------------------------------------------
@@ -580,3 +581,94 @@ def write_tfrecord_export(spark: SparkSession, root: str, out: str | None = None
     with open(os.path.join(folder, "label_map.pbtxt"), "w", encoding="utf-8") as fh:
         fh.write(text)
     return examples.groupBy("split").agg(F.count(F.lit(1)).alias("records"))
+
+
+# --- streaming ingest --------------------------------------------------------------
+
+def ingest_label_files(spark: SparkSession, root: str, table: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Ingest annotation deliveries as a stream into a persistent current-version table."""
+    import os
+
+    from boxwright.streaming.ingest import ingest
+    folder = _out(spark, "label_ingest", None)
+    return ingest(spark, root, table or os.path.join(folder, "table"), checkpoint or os.path.join(folder, "checkpoint"))
+
+
+# --- validation and search -----------------------------------------------------
+
+def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Every input check over the raw files, as one table of findings."""
+    from boxwright.operators.pixels import dimension_mismatches as mismatches
+    from boxwright.operators.pixels import image_headers as headers
+    from boxwright.operators.validation import validate
+    ds = _ds(spark, root)
+    res = ds.resolution()
+    unknown = box_ops.unknown_class_boxes(ds.boxes, res)
+    files = ds.tables.image_files.join(ds.paired.select(F.col("image_path").alias("path")), "path", "left_semi")
+    return validate(ds.annotations, ds.boxes, unknown, inv.unmatched_files(ds.inventory),
+                    mismatches(ds.paired, headers(files)), tax.duplicate_class_names(res))
+
+
+def label_quality_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation quality per capture session."""
+    from boxwright.operators.validation import quality_by_session
+    ds = _ds(spark, root)
+    unknown = box_ops.unknown_class_boxes(ds.boxes, ds.resolution())
+    return quality_by_session(ds.annotations, ds.boxes, unknown, inv.unmatched_files(ds.inventory))
+
+
+def search_balanced_split(spark: SparkSession, root: str, seeds=range(1, 10000), min_boxes: int = 75,
+                          max_delta: float = 15.0, non_negative: bool = False) -> DataFrame:
+    """The seeded 70/30 split whose worst class delta in the first set is smallest."""
+    from boxwright.operators.search import search_balanced_split as search
+    ds = _ds(spark, root)
+    return search(ds.paired.select("stem"), ds.surviving(tax.ClassMap(), SEARCH_THRESHOLD), seeds,
+                  SEARCH_SPLIT.weights, min_boxes, max_delta, non_negative)
+
+
+# --- whole jobs ------------------------------------------------------------------------
+
+def prepare_dataset(spark: SparkSession, root: str, out: str | None = None, params=None) -> DataFrame:
+    """Whole conversion: read, validate, curate, split, export (CSV by default) and report."""
+    from boxwright.plans.prepare import Conversion
+    from boxwright.plans.prepare import prepare_dataset as run
+    return run(spark, root, _out(spark, "prepare", out), params or Conversion())
+
+
+def dataset_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole statistics job: every report file, returning per-set class profiles."""
+    from boxwright.plans.prepare import dataset_report as run
+    return run(spark, root, _out(spark, "report", out))
+
+
+def build_crop_dataset(spark: SparkSession, root: str, out: str | None = None, raw_ids=DEFAULT_CROP_RAW_IDS,
+                       min_area: int = DEFAULT_CROP_MIN_AREA) -> DataFrame:
+    """Whole crop job: classification dataset with one folder per selected class."""
+    from boxwright.plans.prepare import build_crop_dataset as run
+    return run(spark, root, _out(spark, "crop_dataset", out), raw_ids, min_area)
+
+
+def balanced_split_export(spark: SparkSession, root: str, out: str | None = None, seeds=range(1, 10000)) -> DataFrame:
+    """Find the most balanced seeded 70/30 split and export only that split."""
+    from boxwright.plans.prepare import balanced_split_export as run
+    return run(spark, root, _out(spark, "balanced_split", out), seeds)
+
+
+def refresh_after_revisions(spark: SparkSession, root: str, out: str | None = None, t1=None, t2=None) -> DataFrame:
+    """Stems whose current annotation changed between two delivery cut-offs, after
+    refreshing the converted box table incrementally.  Without ``t1`` the cut-off
+    is the median delivery time."""
+    from boxwright.plans.refresh import refresh
+    if t1 is None:
+        t1 = (_ds(spark, root).tables.label_files
+              .agg(F.percentile_approx(F.unix_micros("modified_at"), 0.5).alias("m"))
+              .select(F.timestamp_micros("m").alias("t")).first()["t"])
+    changes, _ = refresh(spark, root, _out(spark, "refresh", out), t1, t2)
+    return changes.select("stem", "change")
+
+
+def transcode_images(spark: SparkSession, root: str, out: str | None = None, ext: str = "png") -> DataFrame:
+    """Convert images whose file type differs from the export type to RGB PNG and rename them."""
+    from boxwright.sinks.media import transcode_images as run
+    return run(_ds(spark, root).tables.image_files, _out(spark, "transcode", out), ext)

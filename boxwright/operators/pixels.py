@@ -26,7 +26,8 @@ IMAGE_BATCH_ROWS = 64
 HEADER_SCHEMA = "path string, decodable boolean, width int, height int, channels int"
 MOMENTS_SCHEMA = ("path string, pixels bigint, mean_r double, mean_g double, mean_b double, "
                   "var_r double, var_g double, var_b double, sum_sq_r double, sum_sq_g double, sum_sq_b double")
-CROP_SCHEMA = "rel_path string, stem string, crop_width int, crop_height int, empty boolean, pixels binary"
+CROP_SCHEMA = ("rel_path string, stem string, crop_width int, crop_height int, empty boolean, pixels binary, "
+               "image_width int, image_height int")
 
 
 ship_by_value(png, sys.modules[__name__])
@@ -124,7 +125,8 @@ def dataset_channel_stats(moments: DataFrame, std: str = "within") -> DataFrame:
 
 def _crops(batches):
     for batch in batches:
-        out = {k: [] for k in ("rel_path", "stem", "crop_width", "crop_height", "empty", "pixels")}
+        out = {k: [] for k in ("rel_path", "stem", "crop_width", "crop_height", "empty", "pixels",
+                               "image_width", "image_height")}
         for data, stem, boxes in zip(batch.column("content").to_pylist(), batch.column("stem").to_pylist(),
                                      batch.column("boxes").to_pylist()):
             decoded = png.try_decode(data) if data else None
@@ -144,9 +146,12 @@ def _crops(batches):
                 out["crop_height"].append(ch)
                 out["empty"].append(cw == 0 or ch == 0)
                 out["pixels"].append(rgb[y0:y1, x0:x1].tobytes() if cw and ch else b"")
+                out["image_width"].append(w)
+                out["image_height"].append(h)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
             ("rel_path", pa.string()), ("stem", pa.string()), ("crop_width", pa.int32()),
-            ("crop_height", pa.int32()), ("empty", pa.bool_()), ("pixels", pa.binary())]))
+            ("crop_height", pa.int32()), ("empty", pa.bool_()), ("pixels", pa.binary()),
+            ("image_width", pa.int32()), ("image_height", pa.int32())]))
 
 
 def crop_objects(manifest: DataFrame, image_files: DataFrame) -> DataFrame:

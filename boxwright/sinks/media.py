@@ -217,3 +217,42 @@ def read_tfrecord_file(path: str) -> list[bytes]:
             if _masked(crc32c(data)) != crc:
                 raise ValueError("bad data CRC")
             out.append(data)
+
+
+# --- transcoding ---------------------------------------------------------------------
+
+def _convert_all(batches):
+    for batch in batches:
+        out = {k: [] for k in ("path", "rel_path", "width", "height", "source_channels", "content")}
+        for path, stem, data in zip(batch.column("path").to_pylist(), batch.column("stem").to_pylist(),
+                                    batch.column("content").to_pylist()):
+            decoded = png.try_decode(data) if data else None
+            if decoded is None:
+                continue
+            rgb, channels = decoded
+            out["path"].append(path)
+            out["rel_path"].append(f"{stem}.png")
+            out["width"].append(rgb.shape[1])
+            out["height"].append(rgb.shape[0])
+            out["source_channels"].append(channels)
+            out["content"].append(png.encode_rgb(rgb))
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("path", pa.string()), ("rel_path", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
+            ("source_channels", pa.int32()), ("content", pa.binary())]))
+
+
+def transcode_images(image_files: DataFrame, out: str, ext: str = "png") -> DataFrame:
+    """Images whose extension is not ``ext`` are decoded, converted to 3-channel RGB,
+    re-encoded and written as ``<stem>.<ext>``.  Returns one row per converted file."""
+    from pyspark.sql.functions import col, element_at, regexp_replace, split
+
+    if ext.lower() != "png":
+        raise NotImplementedError("only PNG output can be encoded")
+    name = element_at(split(col("path"), "/"), -1)
+    todo = (image_files.where(~col("path").endswith("." + ext))
+            .select("path", regexp_replace(name, r"\.[^.]*$", "").alias("stem"), "content"))
+    converted = todo.mapInArrow(_convert_all, "path string, rel_path string, width int, height int, "
+                                              "source_channels int, content binary").cache()
+    write_named_files(converted.select("rel_path", "content"), out)
+    return converted.select("path", "rel_path", "width", "height", "source_channels",
+                            F.length("content").cast("long").alias("bytes"))
