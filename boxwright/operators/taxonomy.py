@@ -288,3 +288,104 @@ def class_names(resolution: DataFrame) -> DataFrame:
 def parse_id_list(items: Sequence) -> tuple:
     """Normalise a list of ids and ``[a, b]`` ranges into a tuple."""
     return tuple(tuple(v) if isinstance(v, (list, tuple)) else v for v in items)
+
+
+# --- reference SQL (DuckDB dialect) for the default class map ---------------------
+# Each statement restates a job with default parameters over the input tables
+# registered as views; tests compare the jobs with them.
+
+READ_CLASS_CATALOG_SQL = """
+SELECT class_id + 1 AS source_id, class_id AS raw_id, name FROM class_catalog
+"""
+
+SELECT_CLASSES_SQL = """
+SELECT class_id + 1 AS source_id, name, TRUE AS selected FROM class_catalog
+"""
+
+RESOLVE_CLASS_MAP_SQL = """
+SELECT class_id + 1 AS source_id, name, class_id + 1 AS mapped_id, class_id + 1 AS class_id,
+       name AS class_name, 'kept' AS status
+FROM class_catalog
+"""
+
+CLASS_AUDIT_SQL = """
+SELECT class_id + 1 AS source_id, name AS original_name, TRUE AS included, class_id + 1 AS final_id
+FROM class_catalog
+"""
+
+CLASS_ID_MAPPING_SQL = """
+SELECT class_id + 1 AS old_id, class_id + 1 AS new_id FROM class_catalog
+"""
+
+DUPLICATE_CLASS_NAMES_SQL = """
+SELECT name, list(class_id + 1 ORDER BY class_id) AS class_ids
+FROM class_catalog GROUP BY name HAVING count(*) >= 2
+"""
+
+SUPERCATEGORIES_SQL = r"""
+SELECT class_id + 1 AS class_id, name AS class_name,
+       CASE WHEN regexp_matches(name, '\(([^()]*)\)\s*$')
+            THEN regexp_extract(name, '\(([^()]*)\)\s*$', 1) ELSE name END AS supercategory
+FROM class_catalog
+"""
+
+COCO_CATEGORIES_SQL = r"""
+SELECT class_id + 1 AS id, name,
+       CASE WHEN regexp_matches(name, '\(([^()]*)\)\s*$')
+            THEN regexp_extract(name, '\(([^()]*)\)\s*$', 1) ELSE name END AS supercategory
+FROM class_catalog
+"""
+
+# Id remap with the rule set 'near_identical' (every class selected).
+REMAP_BY_NEAR_IDENTICAL_IDS_SQL = """
+WITH rules AS (
+  SELECT DISTINCT rule_pos, new_id, new_name, old_ids, id_base FROM id_rules WHERE rule_set = 'near_identical'
+), members AS (
+  SELECT DISTINCT rule_pos, new_id, new_name,
+         CAST(unnest(old_ids) + CASE WHEN id_base = 0 THEN 1 ELSE 0 END AS INTEGER) AS old_source
+  FROM rules
+), cat AS (
+  SELECT class_id + 1 AS source_id, name FROM class_catalog
+), active AS (
+  SELECT DISTINCT rule_pos FROM members WHERE old_source IN (SELECT source_id FROM cat)
+), listed AS (
+  SELECT old_source AS source_id, count(DISTINCT rule_pos) AS n_rules,
+         arg_min(new_id, rule_pos) AS nid, arg_min(new_name, rule_pos) AS nname
+  FROM members WHERE rule_pos IN (SELECT rule_pos FROM active) GROUP BY old_source
+), targets AS (
+  SELECT new_id AS source_id, arg_min(new_name, rule_pos) AS tname
+  FROM rules WHERE rule_pos IN (SELECT rule_pos FROM active) GROUP BY new_id
+)
+SELECT c.source_id, c.name,
+       CASE WHEN l.n_rules > 1 THEN NULL WHEN l.n_rules = 1 THEN l.nid ELSE c.source_id END AS mapped_id,
+       CASE WHEN l.n_rules > 1 THEN NULL WHEN l.n_rules = 1 THEN l.nname
+            WHEN t.tname IS NOT NULL THEN t.tname ELSE c.name END AS mapped_name,
+       CASE WHEN l.n_rules > 1 THEN 'conflict' WHEN l.n_rules = 1 THEN 'remapped'
+            WHEN t.tname IS NOT NULL THEN 'remapped' ELSE 'kept' END AS status
+FROM cat c LEFT JOIN listed l USING (source_id) LEFT JOIN targets t USING (source_id)
+"""
+
+MERGE_SUMMARY_NEAR_IDENTICAL_SQL = """
+WITH m AS (""" + REMAP_BY_NEAR_IDENTICAL_IDS_SQL + """)
+SELECT mapped_id, min(mapped_name) AS mapped_name, CAST(count(*) AS INTEGER) AS members,
+       list(source_id ORDER BY source_id) AS member_ids,
+       CAST((SELECT count(*) FROM class_catalog) AS INTEGER) AS classes_before,
+       CAST((SELECT count(DISTINCT mapped_id) FROM m WHERE status IN ('kept', 'remapped')) AS INTEGER)
+         AS classes_after
+FROM m WHERE status IN ('kept', 'remapped') GROUP BY mapped_id
+"""
+
+# Substring remap with the rule set 'groups' (every class selected).
+REMAP_BY_GROUP_SUBSTRINGS_SQL = """
+WITH r AS (
+  SELECT DISTINCT rule_pos, new_id, new_name, substring, exclude FROM substring_rules WHERE rule_set = 'groups'
+), m AS (
+  SELECT c.class_id, min(r.rule_pos) AS rp
+  FROM class_catalog c JOIN r
+    ON contains(c.name, r.substring) AND (r.exclude IS NULL OR NOT contains(c.name, r.exclude))
+  GROUP BY c.class_id
+)
+SELECT c.class_id + 1 AS source_id, c.name, r.new_id AS mapped_id, r.new_name AS mapped_name,
+       r.substring AS rule_substring, CASE WHEN m.rp IS NULL THEN 'excluded' ELSE 'remapped' END AS status
+FROM class_catalog c LEFT JOIN m USING (class_id) LEFT JOIN r ON r.rule_pos = m.rp
+"""

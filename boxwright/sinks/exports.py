@@ -130,7 +130,7 @@ def yolo_label_files(assignment: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.select("split", "stem", "pos",
                        F.concat(F.col("split"), F.lit("/"), F.col("stem"), F.lit(".txt")).alias("rel_path"),
                        F.coalesce(text, F.lit("")).alias("content"),
-                       F.coalesce(F.size("l"), F.lit(0)).cast("int").alias("n_lines"))
+                       F.when(F.col("l").isNull(), F.lit(0)).otherwise(F.size("l")).cast("int").alias("n_lines"))
 
 
 def write_yolo(label_files: DataFrame, paths: DataFrame, class_names: DataFrame, out: str,
@@ -269,3 +269,12 @@ def write_reports(out: str, wide: DataFrame, wide_splits: Sequence[str], general
                 fh.write(f"mean = [{mean}]\nstd = [{std}]\n")
             written["image_stats"] = len(stats)
     return written
+
+
+# Reference SQL (DuckDB dialect) for the text label map of the default class map.
+LABEL_MAP_PBTXT_SQL = """
+SELECT string_agg('item {' || chr(10) || '  id: ' || CAST(class_id + 1 AS VARCHAR) || chr(10)
+                  || '  name: ''' || name || '''' || chr(10) || '}' || chr(10) || chr(10), '' ORDER BY class_id)
+       || chr(10) AS content
+FROM class_catalog
+"""

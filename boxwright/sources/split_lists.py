@@ -56,3 +56,19 @@ def split_list_problems(split_lines: DataFrame, paired: DataFrame) -> DataFrame:
         ),
         lambda p: p.isNotNull())
     return checked.select("split", "stem", F.explode(problems).alias("problem"))
+
+
+# Reference SQL (DuckDB dialect) for the split-list assignment.
+SPLIT_LIST_ASSIGNMENT_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT list_file, line_no, text FROM split_lines
+), heads AS (
+  SELECT list_file, substr(text, 5) AS split FROM lines WHERE line_no = 1 AND starts_with(text, 'Set=')
+), stems AS (
+  SELECT list_file, line_no, regexp_replace(text, '[ \t\r\n\f]+$', '') AS stem FROM lines WHERE line_no > 1
+), ranked AS (
+  SELECT h.split, s.stem, row_number() OVER (PARTITION BY h.split ORDER BY s.list_file, s.line_no) AS r
+  FROM stems s JOIN heads h USING (list_file) WHERE s.stem <> ''
+)
+SELECT split, stem, CAST(min(r) AS BIGINT) AS pos FROM ranked GROUP BY split, stem
+"""
