@@ -22,23 +22,23 @@ def label_stem(path):
 def current_label_files(label_files: DataFrame) -> DataFrame:
     """One row per path: its newest delivery and how many versions were seen.
 
-    One shuffle on ``path``; ``max_by`` and ``collect_set`` both aggregate
-    partially on the map side, so exact repeats and a path delivered very
-    often do not move more than one candidate row per map task.
+    The newest time and the set of delivery times per path come from a hash
+    aggregate over the small columns; the content of the newest delivery is
+    then fetched by an equi-join on ``(path, modified_at)``.  Exact repeats
+    (equal path and time) are copies, so any one of them is the current row.
     """
-    newest = F.max_by(F.struct("modified_at", "session", "length", "content"), "modified_at")
-    agg = label_files.groupBy("path").agg(
-        newest.alias("cur"),
-        F.size(F.collect_set("modified_at")).alias("versions"),
-    )
-    return agg.select(
+    latest = label_files.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.size(F.collect_set("modified_at")).cast("int").alias("versions"))
+    rows = label_files.join(latest, ["path", "modified_at"])
+    # Joined rows all carry their path's newest time, so de-duplicating on the
+    # join keys equals de-duplicating on path, and reuses the join's
+    # partitioning and order (no further shuffle or sort).
+    current = rows.dropDuplicates(["path", "modified_at"])
+    return current.select(
         "path",
         label_stem(F.col("path")).alias("stem"),
-        F.col("cur.session").alias("session"),
-        F.col("cur.modified_at").alias("modified_at"),
-        F.col("cur.length").alias("length"),
-        F.col("cur.content").alias("content"),
-        F.col("versions").cast("int").alias("versions"),
+        "session", "modified_at", "length", "content", "versions",
     )
 
 

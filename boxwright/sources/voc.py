@@ -49,15 +49,18 @@ def parse_annotations(files: DataFrame, content: str = "content") -> DataFrame:
     order).  Image-level fields are null for corrupt files.
     """
     c = F.col(content)
-    parsed = F.from_xml(c, XML_SCHEMA, XML_OPTIONS)
+    # The XML is parsed once per row: later expressions read the parsed struct
+    # (never call from_xml again), and downstream steps avoid filters that the
+    # optimizer would push beneath this projection.
+    staged = files.select(*files.columns, F.from_xml(c, XML_SCHEMA, XML_OPTIONS).alias("_x"))
     blank = c.isNull() | c.rlike(r"^\s*$")
     root = root_name(c)
-    malformed = parsed["_corrupt_record"].isNotNull() | (root == "")
+    malformed = F.col("_x._corrupt_record").isNotNull() | (root == "")
     reason = (F.when(blank, F.lit("empty"))
               .when(malformed, F.lit("malformed"))
               .when(root != "annotation", F.lit("wrong_root"))
               .when(~c.rlike(_ENDS_WITH_ROOT), F.lit("malformed")))
-    staged = files.withColumn("_x", parsed).withColumn("reason", reason)
+    staged = staged.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
     objects = F.transform(
         F.coalesce(F.col("_x.object"), F.array()),
@@ -96,8 +99,10 @@ def explode_boxes(parsed: DataFrame) -> DataFrame:
     """
     keep = [x for x in ("path", "stem", "session", "filename", "width", "height")
             if x in parsed.columns]
-    exploded = parsed.where(~F.col("corrupt")).select(
-        *keep, F.posexplode("objects").alias("obj_pos", "o"))
+    # Corrupt files carry no object array; the outer explode plus a filter on
+    # the generated column keeps the optimizer from re-running the parse.
+    exploded = (parsed.select(*keep, F.posexplode_outer("objects").alias("obj_pos", "o"))
+                .where(F.col("obj_pos").isNotNull()))
     return exploded.select(
         *keep,
         F.col("obj_pos").cast("int").alias("obj_pos"),
