@@ -34,7 +34,8 @@ def current_label_files(label_files: DataFrame) -> DataFrame:
     # Joined rows all carry their path's newest time, so de-duplicating on the
     # join keys equals de-duplicating on path, and reuses the join's
     # partitioning and order (no further shuffle or sort).
-    current = rows.dropDuplicates(["path", "modified_at"])
+    current = rows.groupBy("path", "modified_at").agg(
+        *[F.any_value(c).alias(c) for c in ("session", "length", "content", "versions")])
     return current.select(
         "path",
         label_stem(F.col("path")).alias("stem"),
