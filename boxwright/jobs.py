@@ -672,3 +672,14 @@ def transcode_images(spark: SparkSession, root: str, out: str | None = None, ext
     """Convert images whose file type differs from the export type to RGB PNG and rename them."""
     from boxwright.sinks.media import transcode_images as run
     return run(_ds(spark, root).tables.image_files, _out(spark, "transcode", out), ext)
+
+
+def class_stats(spark: SparkSession, root: str, split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """The 34-column profile of box position and size per final class, for every
+    set and for all sets together (``full``)."""
+    ds = _ds(spark, root)
+    names = ds.split_names(split)
+    boxes = stat_ops.assigned_boxes(ds.surviving(), ds.assignment(split))
+    if len(names) >= 2:
+        return stat_ops.class_stats(boxes, ds.resolution(), names)
+    return stat_ops.class_stats(boxes, ds.resolution()).withColumn("split", F.lit(names[0]))
