@@ -2,13 +2,20 @@
 
 ``Dataset`` builds, lazily and once per instance, the frames most jobs share:
 current annotation files, their parse, boxes, the file inventory, paired
-images, the class map, surviving boxes and the default split.  Parameters
-that change a derived frame (class map, area threshold, split) are passed to
-the methods that use them.
+images, the class map, surviving boxes and the split assignments.
+Parameters that change a derived frame (class map, area threshold, split)
+are passed to the methods that use them.
+
+The parse of the current annotation files (without the raw XML) and every
+split assignment are written once to a work folder on the shared file
+system and read back: later steps read these small tables instead of
+re-parsing, and their lineage is cut, so a lost executor never forces the
+raw files to be parsed again.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -58,11 +65,30 @@ class Params:
 class Dataset:
     """Input tables of one folder plus shared derived frames."""
 
-    def __init__(self, spark: SparkSession, root: str, image_ext: str = "png"):
+    def __init__(self, spark: SparkSession, root: str, image_ext: str = "png", work: str | None = None,
+                 persist: bool = True):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self.image_ext = image_ext
+        self.persist = persist
+        self._work = work
+        self._assignments: dict = {}
+
+    @property
+    def work(self) -> str:
+        """Folder for this dataset's persisted tables (below the checkpoint root by default)."""
+        if self._work is None:
+            from boxwright.settings import run_folder
+            self._work = run_folder(self.spark, "dataset")
+        return self._work
+
+    def _persisted(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.persist:
+            return df
+        path = os.path.join(self.work, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # --- annotation files -------------------------------------------------
     @cached_property
@@ -71,12 +97,12 @@ class Dataset:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Current files with parsed fields and the object array."""
-        return parse_current(self.current)
+        """Current files with parsed fields and the object array (raw XML dropped)."""
+        return self._persisted(parse_current(self.current).drop("content"), "parsed")
 
     @cached_property
     def annotations(self) -> DataFrame:
-        return self.parsed.drop("objects", "content")
+        return self.parsed.drop("objects")
 
     @cached_property
     def boxes(self) -> DataFrame:
@@ -87,7 +113,7 @@ class Dataset:
     @cached_property
     def inventory(self) -> DataFrame:
         return inv.file_inventory(self.tables.image_files.select("path", "length"),
-                                  self.current.select("path", "length"), self.image_ext)
+                                  self.parsed.select("path", "length"), self.image_ext)
 
     @cached_property
     def paired(self) -> DataFrame:
@@ -106,11 +132,15 @@ class Dataset:
 
     # --- splits -----------------------------------------------------------
     def assignment(self, split: RatioSplit | ListSplit = RatioSplit()) -> DataFrame:
-        """``(stem, split, split_pos, pos)`` over paired images."""
-        if isinstance(split, ListSplit):
-            listed = split_list_assignment(self.tables.split_lines)
-            return split_ops.with_split_order(split_ops.restrict_to_paired(listed, self.paired))
-        return split_ops.split_by_ratio(self.paired, split.names, split.weights, split.seed, split.suffix)
+        """``(stem, split, split_pos, pos)`` over paired images (persisted once per split)."""
+        if split not in self._assignments:
+            if isinstance(split, ListSplit):
+                listed = split_list_assignment(self.tables.split_lines)
+                df = split_ops.with_split_order(split_ops.restrict_to_paired(listed, self.paired))
+            else:
+                df = split_ops.split_by_ratio(self.paired, split.names, split.weights, split.seed, split.suffix)
+            self._assignments[split] = self._persisted(df, f"assignment-{len(self._assignments)}")
+        return self._assignments[split]
 
     def split_names(self, split: RatioSplit | ListSplit) -> list[str]:
         """Set names in parameter order (for list splits: the sets present, by name)."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest configuration-derived table (class map, rule set) that is broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -21,11 +21,13 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .drop(key))
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a small configuration-derived table after checking its size.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Counting a catalog-sized table is cheap; beyond the bound the planner
-    (with adaptive execution) chooses the join strategy instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_bounded(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a configuration-derived table (class map, rule set) after
+    checking its estimated size; beyond the bound the planner (with adaptive
+    execution) chooses the join strategy instead."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -40,6 +40,24 @@ def limit_image_batches(spark) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGE_BATCH_ROWS))
 
 
+# Inputs up to this estimated size are redistributed before CPU-heavy batch
+# functions; larger inputs keep the partitioning of their scan.
+SPREAD_MAX_BYTES = 2 << 30
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy batch functions work for every core.
+
+    A table stored as one large file (or row group) scans as one busy task.
+    When the plan's size estimate is small, a round-robin redistribution
+    (cheap at that size) lets decoding use every core; large inputs are
+    never shuffled for this and rely on the parallelism of their scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size <= SPREAD_MAX_BYTES else df
+
+
 def image_stem():
     return drop_extension(last_segment(F.col("path")))
 
@@ -64,7 +82,7 @@ def _headers(batches):
 def image_headers(image_files: DataFrame) -> DataFrame:
     """Per image file: whether it decodes, its pixel size and stored channel count."""
     limit_image_batches(image_files.sparkSession)
-    heads = image_files.select("path", "content").mapInArrow(_headers, HEADER_SCHEMA)
+    heads = spread(image_files.select("path", "content")).mapInArrow(_headers, HEADER_SCHEMA)
     return heads.select("path", image_stem().alias("stem"), "decodable", "width", "height", "channels")
 
 
@@ -96,7 +114,7 @@ def image_channel_moments(image_files: DataFrame) -> DataFrame:
     """Per decodable image: pixel count, mean and population variance of R, G, B,
     plus per-channel sums of squares (for pooled statistics)."""
     limit_image_batches(image_files.sparkSession)
-    moments = image_files.select("path", "content").mapInArrow(_moments, MOMENTS_SCHEMA)
+    moments = spread(image_files.select("path", "content")).mapInArrow(_moments, MOMENTS_SCHEMA)
     return moments.select("path", image_stem().alias("stem"), *[c for c in moments.columns if c != "path"])
 
 

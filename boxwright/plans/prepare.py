@@ -31,14 +31,8 @@ class DuplicateClassNames(ValueError):
 
 
 def persisted_dataset(spark: SparkSession, root: str, work: str, image_ext: str = "png") -> Dataset:
-    """A ``Dataset`` whose parsed annotation files are written once to ``work``."""
-    ds = Dataset(spark, root, image_ext)
-    path = os.path.join(work, "parsed")
-    ds.parsed.drop("content").write.mode("overwrite").parquet(path)
-    parsed = spark.read.parquet(path)
-    ds.__dict__["parsed"] = parsed
-    ds.__dict__["current"] = parsed.select("path", "stem", "session", "modified_at", "length", "versions")
-    return ds
+    """A ``Dataset`` whose parse and split assignments are written once below ``work``."""
+    return Dataset(spark, root, image_ext, work=work)
 
 
 # Class map of the whole jobs: the catalog ships one name under two ids, and a
@@ -91,8 +85,6 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
                                   + "; ".join(f"{r['name']!r} {r['class_ids']}" for r in dupes))
     _quarantine(ds, res, out)
     assignment = ds.assignment(params.split)
-    assignment.write.mode("overwrite").parquet(os.path.join(out, "_work", "assignment"))
-    assignment = spark.read.parquet(os.path.join(out, "_work", "assignment"))
     names = ds.split_names(params.split) if isinstance(params.split, RatioSplit) else \
         [r[0] for r in assignment.select("split").distinct().orderBy("split").collect()]
     ex.write_split_lists(ex.split_list_lines(assignment), out, names)

@@ -52,10 +52,9 @@ def changed_paths(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select("path", "stem", change.alias("change")).where(F.col("change").isNotNull())
 
 
-def _dataset_from_state(spark: SparkSession, root: str, parsed: DataFrame) -> Dataset:
-    ds = Dataset(spark, root)
+def _dataset_from_state(spark: SparkSession, root: str, parsed: DataFrame, work: str) -> Dataset:
+    ds = Dataset(spark, root, work=work)
     ds.__dict__["parsed"] = parsed
-    ds.__dict__["current"] = parsed.select("path", "stem", "session", "modified_at", "length", "versions")
     return ds
 
 
@@ -88,7 +87,7 @@ def refresh(spark: SparkSession, root: str, out: str, t1, t2=None,
     merged = old.join(touched, "path", "left_anti").unionByName(reparsed)
     version = (_versions(state) or [0])[-1] + 1
     new_state = _commit(merged, state, version)
-    ds = _dataset_from_state(spark, root, new_state)
+    ds = _dataset_from_state(spark, root, new_state, os.path.join(out, "work", f"v={version}"))
     boxes = final_boxes(ds, params)
     boxes.write.mode("overwrite").parquet(os.path.join(out, "boxes", f"v={version}"))
     per_stem = changes.groupBy("stem").agg(F.min("change").alias("change"))

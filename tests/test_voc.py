@@ -139,7 +139,8 @@ def test_current_version_is_newest(spark, scratch):
 
 
 def test_parse_runs_once_per_row(spark, small):
-    plan = jobs.voc_boxes(spark, small)._jdf.queryExecution().executedPlan().toString()
+    boxes = Dataset(spark, small, persist=False).boxes
+    plan = boxes._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml(") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert F is not None
