@@ -1,12 +1,25 @@
 """Search for the most class-balanced seeded split.
 
-All seeds are scored in one job.  For seed ``s`` the images are ordered by
+All seeds are scored in one plan.  For seed ``s`` the images are ordered by
 ``md5('<s>:<stem>'), stem`` and the first ``n1`` positions form the first
-set.  Instead of ranking every (seed, image) pair, the images of a seed are
-counted per digest-prefix bucket; the running counts locate the single
-bucket that holds the set boundary, and only that bucket is sorted.  Box
-counts of the smaller second set are then aggregated per (seed, class) and
-the first set's counts follow by subtraction from the class totals.
+set; only that set is scored, so only the images beyond position ``n1``
+matter.
+
+The (seed, image) pairs are never shuffled.  Each image carries its box
+counts of the eligible classes as one small array, and the image list is
+laid out as cells of (image block, seed chunk): a task derives the pairs of
+its cell, computes their digests and emits only partial aggregates.  Two
+passes run over the cells, each a map plus a partial aggregate:
+
+1. pair counts per (seed, digest prefix), whose running sums locate the
+   prefix bucket holding position ``n1`` of every seed (the edge bucket);
+2. class counts of the pairs beyond the edge bucket, summed per
+   (seed, class), and the pairs inside it, which alone are ranked within
+   their seed to place the set boundary exactly.
+
+The first set's counts follow by subtraction from the class totals.  The
+per-seed edge table has one row per seed; it is broadcast when the seed
+count keeps it small, and joined by a shuffle on the seed otherwise.
 """
 
 from __future__ import annotations
@@ -17,18 +30,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxwright.settings import checkpoint_root
 
-# Upper bound on the number of seeds scored in one job (a parameter bound,
-# which makes the per-seed tables safe to broadcast).
-MAX_SEEDS = 1_000_000
+# Per-seed edge tables (seed, prefix, count) of up to this many seeds are
+# broadcast; a row is under 100 bytes.
+BROADCAST_SEEDS = 100_000
+# Images per block and (seed, image) pairs per task of the pair passes.
+IMAGES_PER_BLOCK = 50_000
+PAIRS_PER_TASK = 2_000_000
 
+RESULT_SCHEMA = "seed bigint, class_id int, score double"
 
-def _seed_column(seeds: Sequence[int] | range) -> Column:
+
+def _seed_list(seeds: Sequence[int] | range, chunk: Column, chunk_len: int) -> Column:
+    """The seeds of chunk ``chunk`` (consecutive slices of ``chunk_len`` seeds)."""
+    if isinstance(seeds, range) and seeds.step == 1:
+        first = F.lit(seeds.start).cast("long") + chunk.cast("long") * F.lit(chunk_len)
+        last = F.least(first + F.lit(chunk_len - 1), F.lit(seeds.stop - 1).cast("long"))
+        return F.sequence(first, last)
+    every = F.array(*[F.lit(int(s)).cast("long") for s in seeds])
+    return F.slice(every, chunk.cast("int") * F.lit(chunk_len) + F.lit(1), F.lit(chunk_len))
+
+
+def _all_seeds(seeds: Sequence[int] | range) -> Column:
     if isinstance(seeds, range) and seeds.step == 1:
         return F.explode(F.sequence(F.lit(seeds.start).cast("long"), F.lit(seeds.stop - 1).cast("long")))
     return F.explode(F.array(*[F.lit(int(s)).cast("long") for s in seeds]))
 
 
+def _prefix_digits(n_blocks: int, n_images: int) -> int:
+    """Digest-prefix length balancing the bucket-count table (blocks x 16**d per
+    seed) against the edge bucket that is ranked (images / 16**d per seed)."""
+    cost = {d: n_blocks * 16 ** d + n_images / 16 ** d for d in range(1, 9)}
+    return min(cost, key=lambda d: (cost[d], d))
+
+
 def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequence[int] | range = range(1, 10000),
                           weights: Sequence[float] = (0.7, 0.3), min_boxes: int = 75, max_delta: float = 15.0,
                           non_negative: bool = False, normalize: bool = True) -> DataFrame:
@@ -38,58 +74,111 @@ def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequenc
     surviving boxes with ``stem, class_id``.  The score of a seed is the
     signed target delta of largest magnitude in the first set among classes
     with at least ``min_boxes`` boxes, rounded half away from zero to 2
-    decimals.
+    decimals; ties go to the lowest class id.  Accepted seeds have
+    ``|score| < max_delta`` (and ``score >= 0`` with ``non_negative``); the
+    smallest magnitude wins, ties to the lowest seed.
     """
     n_seeds = len(seeds)
-    if n_seeds == 0 or n_seeds > MAX_SEEDS:
-        raise ValueError(f"between 1 and {MAX_SEEDS} seeds are required")
+    if n_seeds == 0:
+        raise ValueError("at least one seed is required")
     spark = stems.sparkSession
+    checkpoint_root(spark)
     total_w = float(sum(weights))
     target = float(weights[0]) / total_w * 100.0 if normalize else float(weights[0])
 
-    # The image list and per-image class counts are small next to the
-    # (seed, image) pairs and are read by several passes: keep them cached.
-    images = stems.select("stem").distinct().cache()
+    # The image list and per-image class counts are read by several passes.
+    images = stems.select("stem").where(F.col("stem").isNotNull()).distinct().cache()
     n_images = images.count()
     if n_images == 0:
-        return spark.createDataFrame([], "seed bigint, class_id int, score double")
+        return spark.createDataFrame([], RESULT_SCHEMA)
     n_first = n_images - sum(math.floor(n_images * float(w) / total_w) for w in weights[1:])
-    # Digest-prefix length: about 4096 images per bucket and seed.
-    digits = max(1, min(8, math.ceil(math.log(max(n_images / 4096, 1.0), 16)) or 1))
 
     per_image = (surviving.join(images, "stem", "left_semi")
                  .groupBy("stem", "class_id").agg(F.count(F.lit(1)).alias("n"))).cache()
     totals = per_image.groupBy("class_id").agg(F.sum("n").alias("total"))
     eligible = totals.where(F.col("total") >= min_boxes)
+    # One row per catalog class at most.
     eligible_ids = sorted(r["class_id"] for r in eligible.select("class_id").collect())
     if not eligible_ids:
-        return spark.createDataFrame([], "seed bigint, class_id int, score double")
-
-    # Spread the image list so the (seed, image) fan-out runs in many tasks,
-    # about two million pairs each.
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_seeds * n_images / 2_000_000))
-    pairs = (images.repartition(parts).select(_seed_column(seeds).alias("seed"), "stem")
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    eligible = F.broadcast(eligible)
+
+    # Cells of (image block, seed chunk), about PAIRS_PER_TASK pairs each and
+    # at least one cell per core.
+    n_blocks = max(1, math.ceil(n_images / IMAGES_PER_BLOCK))
+    n_chunks = max(math.ceil(n_seeds * n_images / n_blocks / PAIRS_PER_TASK),
+                   math.ceil(spark.sparkContext.defaultParallelism / n_blocks))
+    n_chunks = max(1, min(n_seeds, n_chunks))
+    chunk_len = math.ceil(n_seeds / n_chunks)
+    n_chunks = math.ceil(n_seeds / chunk_len)
+    digits = _prefix_digits(n_blocks, n_images)
+
+    # Eligible class counts of one image: bounded by the boxes of one image.
+    classes = (per_image.join(eligible.select("class_id"), "class_id")
+               .groupBy("stem").agg(F.collect_list(F.struct("class_id", "n")).alias("classes")))
+    cells = (images.join(classes, "stem", "left")
+             .withColumn("blk", F.pmod(F.xxhash64("stem"), F.lit(n_blocks)))
+             .select("stem", "classes", "blk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk"))
+             .withColumn("cell", F.col("blk") * F.lit(n_chunks) + F.col("chunk"))
+             .repartitionByRange(n_blocks * n_chunks, "cell"))
+    # Stems and seeds are never null, so the digest is never null either and
+    # the optimizer adds no null filter that would compute it a second time.
+    pairs = (cells.select("stem", "classes", F.explode(_seed_list(seeds, F.col("chunk"), chunk_len)).alias("seed"))
              .withColumn("key", F.md5(F.concat(F.col("seed").cast("string"), F.lit(":"), F.col("stem"))))
              .withColumn("b", F.substring("key", 1, digits)))
-    counts = pairs.groupBy("seed", "b").agg(F.count(F.lit(1)).alias("c"))
-    before = F.sum("c").over(Window.partitionBy("seed").orderBy("b").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("before", F.coalesce(before, F.lit(0)))
-    edge = (offsets.where((F.col("before") < n_first) & (F.col("before") + F.col("c") >= n_first))
-            .select("seed", F.col("b").alias("edge_b"), (F.lit(n_first) - F.col("before")).alias("need")))
-    # One row per seed: bounded by the number of seeds.
-    staged = pairs.join(F.broadcast(edge), "seed")
-    beyond = staged.where(F.col("b") > F.col("edge_b")).select("seed", "stem")
-    in_edge = staged.where(F.col("b") == F.col("edge_b"))
-    rn = F.row_number().over(Window.partitionBy("seed").orderBy("key", "stem"))
-    edge_second = in_edge.withColumn("rn", rn).where(F.col("rn") > F.col("need")).select("seed", "stem")
-    second = beyond.unionByName(edge_second)
-
-    second_counts = (second.join(per_image.join(F.broadcast(eligible.select("class_id")), "class_id"), "stem")
-                     .groupBy("seed", "class_id").agg(F.sum("n").alias("n_second")))
-    seed_rows = spark.range(1).select(_seed_column(seeds).alias("seed"))
+
+    def by_seed(per_seed: DataFrame) -> DataFrame:
+        return F.broadcast(per_seed) if n_seeds <= BROADCAST_SEEDS else per_seed
+
+    if n_first <= 0:
+        second_counts = (pairs.select("seed", F.explode("classes").alias("c"))
+                         .groupBy("seed", F.col("c.class_id").alias("class_id"))
+                         .agg(F.sum("c.n").alias("n_second")))
+    else:
+        # Pass 1: the prefix bucket holding position n_first, per seed.
+        counts = pairs.groupBy("seed", "b").agg(F.count(F.lit(1)).alias("c"))
+        before = F.sum("c").over(Window.partitionBy("seed").orderBy("b")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = counts.withColumn("before", F.coalesce(before, F.lit(0)))
+        # One row per seed, written to the checkpoint folder: both readers
+        # below use this one result, and a lost executor never reruns pass 1.
+        edge = by_seed(offsets.where((F.col("before") < n_first) & (F.col("before") + F.col("c") >= n_first))
+                       .select("seed", F.col("b").alias("edge_b"),
+                               (F.lit(n_first) - F.col("before")).alias("need")).checkpoint())
+        # Pass 2: pairs beyond the edge bucket are summed per (seed, class);
+        # pairs inside it pass the same aggregate one by one, keyed by their
+        # digest and stem.  The result (seeds x classes plus the edge pairs)
+        # is checkpointed, and both branches below read it.
+        staged = pairs.join(edge, "seed").where(F.col("b") >= F.col("edge_b"))
+        no_class = F.lit(None).cast("int")
+        no_text = F.lit(None).cast("string")
+        as_sums = F.transform(F.coalesce("classes", F.array()), lambda c: F.struct(
+            c["class_id"].alias("class_id"), c["n"].alias("n"), no_text.alias("key"), no_text.alias("stem"),
+            F.lit(None).cast(pairs.schema["classes"].dataType).alias("classes")))
+        as_pair = F.array(F.struct(no_class.alias("class_id"), F.lit(None).cast("long").alias("n"),
+                                   F.col("key"), F.col("stem"), F.col("classes")))
+        rows = staged.select("seed", F.explode(F.when(F.col("b") > F.col("edge_b"), as_sums)
+                                               .otherwise(as_pair)).alias("r"))
+        # The class array is a grouping key (not an aggregate buffer), so the
+        # aggregate stays a hash aggregate.
+        grouped = (rows.groupBy("seed", F.col("r.class_id").alias("class_id"), F.col("r.key").alias("key"),
+                                F.col("r.stem").alias("stem"), F.col("r.classes").alias("classes"))
+                   .agg(F.sum("r.n").alias("n"))
+                   .checkpoint())
+        beyond = grouped.where(F.col("key").isNull()).select("seed", "class_id", "n")
+        # Rank the edge bucket only; rows after `need` belong to the other sets.
+        rn = F.row_number().over(Window.partitionBy("seed").orderBy("key", "stem"))
+        in_edge = (grouped.where(F.col("key").isNotNull()).join(edge.select("seed", "need"), "seed")
+                   .withColumn("rn", rn).where(F.col("rn") > F.col("need"))
+                   .select("seed", F.explode("classes").alias("c"))
+                   .select("seed", F.col("c.class_id").alias("class_id"), F.col("c.n").alias("n")))
+        second_counts = (beyond.unionByName(in_edge).groupBy("seed", "class_id")
+                         .agg(F.sum("n").alias("n_second")))
+
+    seed_rows = spark.range(1).select(_all_seeds(seeds).alias("seed"))
     grid = seed_rows.select("seed", F.explode(F.array(*[F.lit(int(c)) for c in eligible_ids])).alias("class_id"))
     scored = (grid.join(second_counts, ["seed", "class_id"], "left")
-              .join(F.broadcast(eligible), "class_id")
+              .join(eligible, "class_id")
               .select("seed", "class_id", "total",
                       (F.col("total") - F.coalesce(F.col("n_second"), F.lit(0))).alias("n_first")))
     delta = F.lit(target) - F.col("n_first") / F.col("total") * 100.0
@@ -107,4 +196,3 @@ def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequenc
                         F.count(F.lit(1)).alias("_n"))
     return best.where(F.col("_n") > 0).select(F.col("w.seed").alias("seed"), F.col("w.class_id").alias("class_id"),
                                               F.col("w.score").alias("score"))
-
