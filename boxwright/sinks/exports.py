@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ def _bounded(df: DataFrame) -> list:
 
 
 def _staging(out: str, name: str) -> str:
-    return os.path.join(out, "_parts", name)
+    """A staging folder of this run only (the writer removes it when done)."""
+    return os.path.join(out, f"_parts-{name}-{uuid.uuid4().hex}")
 
 
 # --- CSV -------------------------------------------------------------------

@@ -140,13 +140,16 @@ def write_ordered_text(df: DataFrame, key: str, line: str, order: Sequence[str],
     ``files`` maps key values to output paths; keys without lines still get a
     file (header and footer only).  ``separator`` goes between lines and, with
     ``terminate``, after the last one.  Returns the number of lines per key.
+    ``staging`` must not exist yet: the parts are written there and the
+    folder is removed once the files are assembled.
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     parts = (df.select(F.col(key).alias("_key"), F.col(line).alias("_line"), *order)
              .repartitionByRange(n, "_key", *order)
              .sortWithinPartitions("_key", *order)
              .select("_key", "_line"))
-    parts.write.mode("overwrite").partitionBy("_key").text(staging)
+    # The staging folder is new to this run; it is never written over.
+    parts.write.mode("errorifexists").partitionBy("_key").text(staging)
     counts: dict[str, int] = {}
     local = _local(staging)
     found = {}
