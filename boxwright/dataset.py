@@ -33,6 +33,11 @@ from boxwright.sources.voc import explode_boxes
 from boxwright.tables import Tables
 
 
+# Set names are read to the driver (they name output folders); a list split
+# naming more sets than this is refused rather than cut short.
+MAX_SETS = 10_000
+
+
 @dataclass(frozen=True)
 class RatioSplit:
     """Exact-size split by weights over a seeded (or stem-ordered) shuffle."""
@@ -147,7 +152,9 @@ class Dataset:
         if isinstance(split, RatioSplit):
             return split.split_names
         rows = (self.assignment(split).select("split").distinct().orderBy("split")
-                .limit(10_000).collect())
+                .limit(MAX_SETS + 1).collect())
+        if len(rows) > MAX_SETS:
+            raise ValueError(f"split lists name more than {MAX_SETS} sets")
         return [r[0] for r in rows]
 
     def split_weights(self, split: RatioSplit | ListSplit) -> list[float]:

@@ -104,3 +104,20 @@ def test_export_images_restarts(spark, small, scratch):
     second = jobs.export_images(spark, small, out=scratch).collect()
     assert {r["action"] for r in second} == {"skipped"}
     assert len(first) == len(second)
+
+
+def test_conversion_over_predefined_lists(spark, small, scratch):
+    from boxwright.dataset import Dataset, ListSplit
+    from boxwright.operators.taxonomy import ClassMap
+    from boxwright.plans.prepare import Conversion, prepare_dataset
+    out = os.path.join(scratch, "lists")
+    boxes = prepare_dataset(spark, small, out, Conversion(class_map=ClassMap(remap=("id", "dedupe")),
+                                                          split=ListSplit()))
+    listed = Dataset(spark, small, persist=False).assignment(ListSplit())
+    sets = sorted(r[0] for r in listed.select("split").distinct().collect())
+    assert sorted(r[0] for r in boxes.select("split").distinct().collect()) == sets
+    for name in sets:
+        assert os.path.exists(os.path.join(out, f"{name}_labels.csv"))
+        assert os.path.exists(os.path.join(out, f"{name}_file_list.txt"))
+    # Every converted box belongs to a stem listed in its set.
+    assert boxes.join(listed, ["stem", "split"], "left_anti").count() == 0
