@@ -23,3 +23,67 @@ def test_winning_seed_reproduces_its_score(spark, data_root):
         score = round(w["delta"], 2)
         if abs(score) < 15:
             assert (abs(score), seed) >= (abs(best["score"]), best["seed"])
+
+
+def _brute_force(stems, boxes, seeds, weights, min_boxes, max_delta, non_negative):
+    """Score every seed in plain Python, exactly as the split definition reads."""
+    import hashlib
+    import math
+    from decimal import ROUND_HALF_UP, Decimal
+
+    totals = {}
+    for _, c in boxes:
+        totals[c] = totals.get(c, 0) + 1
+    eligible = {c for c, t in totals.items() if t >= min_boxes}
+    n = len(stems)
+    total_w = float(sum(weights))
+    n_first = n - sum(math.floor(n * float(w) / total_w) for w in weights[1:])
+    target = float(weights[0]) / total_w * 100.0
+    best = None
+    for seed in seeds:
+        order = sorted(stems, key=lambda s: (hashlib.md5(f"{seed}:{s}".encode()).hexdigest(), s.encode()))
+        first = set(order[:n_first])
+        worst = None
+        for c in sorted(eligible):
+            inside = sum(1 for s, k in boxes if k == c and s in first)
+            delta = target - inside / totals[c] * 100.0
+            if worst is None or abs(delta) > abs(worst[1]):
+                worst = (c, delta)
+        if worst is None:
+            continue
+        score = float(Decimal(repr(worst[1])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        if abs(score) >= max_delta or (non_negative and score < 0):
+            continue
+        if best is None or (abs(score), seed) < (abs(best[2]), best[0]):
+            best = (seed, worst[0], score)
+    return best
+
+
+def test_search_equals_brute_force_over_many_cells(spark, monkeypatch):
+    import random
+
+    from boxwright.operators import search
+
+    # Tiny blocks and tasks, so the pairs are spread over many cells and the
+    # digest prefix grows beyond one digit.
+    monkeypatch.setattr(search, "IMAGES_PER_BLOCK", 9)
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 40)
+    rnd = random.Random(7)
+    # Made-up image names, with non-ASCII, a leading underscore and a long one.
+    stems = [f"img_{i:03d}" for i in range(60)] + ["_lead", "ünïcode", "z" * 200, "Ab", "ab"]
+    boxes = [(s, rnd.choice([1, 2, 2, 3, 3, 3, 9])) for s in stems for _ in range(rnd.randint(0, 4))]
+    stem_df = spark.createDataFrame([(s,) for s in stems], "stem string")
+    box_df = spark.createDataFrame(boxes, "stem string, class_id int")
+    cases = [
+        dict(seeds=range(1, 60), weights=(0.7, 0.3), min_boxes=10, max_delta=15.0, non_negative=False),
+        dict(seeds=[31, 4, 1000003, 27, -5], weights=(0.5, 0.2, 0.3), min_boxes=5, max_delta=40.0,
+             non_negative=True),
+        dict(seeds=range(3, 25), weights=(0.2, 0.8), min_boxes=1, max_delta=100.0, non_negative=False),
+    ]
+    for case in cases:
+        got = search.search_balanced_split(stem_df, box_df, **case).collect()
+        expected = _brute_force(stems, boxes, **case)
+        if expected is None:
+            assert got == []
+        else:
+            assert [(r["seed"], r["class_id"], r["score"]) for r in got] == [expected]
