@@ -92,7 +92,8 @@ class Dataset:
         if not self.persist:
             return df
         path = os.path.join(self.work, name)
-        df.write.mode("overwrite").parquet(path)
+        # Work folders are new to each run, so nothing is ever written over.
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # --- annotation files -------------------------------------------------

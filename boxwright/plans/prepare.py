@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ class DuplicateClassNames(ValueError):
 
 
 def persisted_dataset(spark: SparkSession, root: str, work: str, image_ext: str = "png") -> Dataset:
-    """A ``Dataset`` whose parse and split assignments are written once below ``work``."""
-    return Dataset(spark, root, image_ext, work=work)
+    """A ``Dataset`` whose parse and split assignments are written once, in a
+    folder below ``work`` that is new to this run."""
+    return Dataset(spark, root, image_ext, work=os.path.join(work, uuid.uuid4().hex))
 
 
 # Class map of the whole jobs: the catalog ships one name under two ids, and a
@@ -56,7 +58,7 @@ def _quarantine(ds: Dataset, res: DataFrame, out: str) -> None:
     from boxwright.operators.validation import validate
     findings = validate(ds.annotations, ds.boxes, box_ops.unknown_class_boxes(ds.boxes, res),
                         inv.unmatched_files(ds.inventory), None, tax.duplicate_class_names(res))
-    findings.write.mode("overwrite").parquet(os.path.join(out, "findings"))
+    findings.write.mode("errorifexists").parquet(os.path.join(out, "findings"))
 
 
 def final_boxes(ds: Dataset, params: Params) -> DataFrame:
@@ -184,9 +186,9 @@ def build_crop_dataset(spark: SparkSession, root: str, out: str, raw_ids, min_ar
         (F.coalesce((F.col("width") == F.col("image_width")) & (F.col("height") == F.col("image_height")),
                     F.lit(False))).alias("size_ok"))
     reports = os.path.join(out, "reports")
-    rows.where(~F.col("size_ok")).select("stem").distinct().write.mode("overwrite").parquet(
+    rows.where(~F.col("size_ok")).select("stem").distinct().write.mode("errorifexists").parquet(
         os.path.join(reports, "size_mismatches"))
-    inv.unmatched_files(ds.inventory).write.mode("overwrite").parquet(os.path.join(reports, "unmatched_files"))
+    inv.unmatched_files(ds.inventory).write.mode("errorifexists").parquet(os.path.join(reports, "unmatched_files"))
     return rows
 
 

@@ -7,11 +7,13 @@ tables (pairing, split, class resolution, surviving boxes) from the state by
 joins and aggregates, so the result equals a full rerun while no unchanged
 file is parsed again.  Each state version is committed with a marker file
 written last; a stopped run resumes from the newest committed version.
+Every attempt writes folders of its own, so no earlier output is written over.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,24 @@ from boxwright.sources.labels import current_label_files
 from boxwright.sources.voc import parse_annotations
 
 
-def _versions(state: str) -> list[int]:
+def _versions(state: str) -> dict[int, str]:
+    """Committed state versions and their folders (``v=<n>.<attempt>``)."""
     if not os.path.isdir(state):
-        return []
-    return sorted(int(d[2:]) for d in os.listdir(state)
-                  if d.startswith("v=") and os.path.exists(os.path.join(state, d, "_COMMITTED")))
+        return {}
+    found = {}
+    for d in sorted(os.listdir(state)):
+        if d.startswith("v=") and os.path.exists(os.path.join(state, d, "_COMMITTED")):
+            found.setdefault(int(d[2:].split(".")[0]), os.path.join(state, d))
+    return found
 
 
-def _commit(df: DataFrame, state: str, version: int) -> DataFrame:
-    path = os.path.join(state, f"v={version}")
-    df.write.mode("overwrite").parquet(path)
+def _commit(df: DataFrame, state: str, version: int, attempt: str) -> DataFrame:
+    """Write a state version into a folder of this attempt; the marker goes last.
+
+    A stopped attempt leaves an uncommitted folder that later attempts ignore
+    (they never write over it)."""
+    path = os.path.join(state, f"v={version}.{attempt}")
+    df.write.mode("errorifexists").parquet(path)
     with open(os.path.join(path, "_COMMITTED"), "w", encoding="utf-8") as fh:
         fh.write(str(version))
     return df.sparkSession.read.parquet(path)
@@ -58,13 +68,14 @@ def _dataset_from_state(spark: SparkSession, root: str, parsed: DataFrame, work:
     return ds
 
 
-def initial_state(spark: SparkSession, root: str, state: str, t1) -> DataFrame:
-    """Parse all deliveries up to ``t1`` into state version 0 (or reuse it)."""
-    if _versions(state):
-        return spark.read.parquet(os.path.join(state, f"v={_versions(state)[-1]}"))
+def initial_state(spark: SparkSession, root: str, state: str, t1, attempt: str) -> DataFrame:
+    """Parse all deliveries up to ``t1`` into state version 0 (or reuse the newest version)."""
+    versions = _versions(state)
+    if versions:
+        return spark.read.parquet(versions[max(versions)])
     label_files = Dataset(spark, root).tables.label_files
     parsed = parse_annotations(current_label_files(deliveries_until(label_files, t1))).drop("content")
-    return _commit(parsed, state, 0)
+    return _commit(parsed, state, 0, attempt)
 
 
 def refresh(spark: SparkSession, root: str, out: str, t1, t2=None,
@@ -75,20 +86,23 @@ def refresh(spark: SparkSession, root: str, out: str, t1, t2=None,
     ``replaced`` or ``removed``); the final box table is written below ``out``.
     """
     state = os.path.join(out, "state")
-    old = initial_state(spark, root, state, t1)
+    attempt = uuid.uuid4().hex
+    old = initial_state(spark, root, state, t1, attempt)
     label_files = Dataset(spark, root).tables.label_files
     before = current_label_files(deliveries_until(label_files, t1))
     after = current_label_files(deliveries_until(label_files, t2))
     changes = changed_paths(before.select("path", "modified_at"), after.select("path", "stem", "modified_at"))
-    changes.write.mode("overwrite").parquet(os.path.join(out, "changes"))
-    changes = spark.read.parquet(os.path.join(out, "changes"))
+    changes_path = os.path.join(out, "changes", attempt)
+    changes.write.mode("errorifexists").parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
     touched = changes.select("path")
     reparsed = parse_annotations(after.join(touched, "path", "left_semi")).drop("content")
     merged = old.join(touched, "path", "left_anti").unionByName(reparsed)
-    version = (_versions(state) or [0])[-1] + 1
-    new_state = _commit(merged, state, version)
-    ds = _dataset_from_state(spark, root, new_state, os.path.join(out, "work", f"v={version}"))
+    version = max(_versions(state) or [0]) + 1
+    new_state = _commit(merged, state, version, attempt)
+    ds = _dataset_from_state(spark, root, new_state, os.path.join(out, "work", f"v={version}.{attempt}"))
     boxes = final_boxes(ds, params)
-    boxes.write.mode("overwrite").parquet(os.path.join(out, "boxes", f"v={version}"))
+    boxes_path = os.path.join(out, "boxes", f"v={version}.{attempt}")
+    boxes.write.mode("errorifexists").parquet(boxes_path)
     per_stem = changes.groupBy("stem").agg(F.min("change").alias("change"))
-    return per_stem, spark.read.parquet(os.path.join(out, "boxes", f"v={version}"))
+    return per_stem, spark.read.parquet(boxes_path)
