@@ -150,20 +150,19 @@ def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequenc
         # digest and stem.  The result (seeds x classes plus the edge pairs)
         # is checkpointed, and both branches below read it.
         staged = pairs.join(edge, "seed").where(F.col("b") >= F.col("edge_b"))
-        no_class = F.lit(None).cast("int")
-        no_text = F.lit(None).cast("string")
-        as_sums = F.transform(F.coalesce("classes", F.array()), lambda c: F.struct(
-            c["class_id"].alias("class_id"), c["n"].alias("n"), no_text.alias("key"), no_text.alias("stem"),
-            F.lit(None).cast(pairs.schema["classes"].dataType).alias("classes")))
-        as_pair = F.array(F.struct(no_class.alias("class_id"), F.lit(None).cast("long").alias("n"),
-                                   F.col("key"), F.col("stem"), F.col("classes")))
-        rows = staged.select("seed", F.explode(F.when(F.col("b") > F.col("edge_b"), as_sums)
-                                               .otherwise(as_pair)).alias("r"))
+        inside = F.col("b") == F.col("edge_b")
+        # A pair beyond the edge gives one row per eligible class it holds; a
+        # pair inside the edge gives one row carrying its key, stem and class
+        # array (explode_outer of a null array).
+        rows = (staged.select("seed", F.when(inside, F.col("key")).alias("key"),
+                              F.when(inside, F.col("stem")).alias("stem"),
+                              F.when(inside, F.col("classes")).alias("classes"),
+                              F.explode_outer(F.when(~inside, F.col("classes"))).alias("c"))
+                .where(F.col("key").isNotNull() | F.col("c").isNotNull()))
         # The class array is a grouping key (not an aggregate buffer), so the
         # aggregate stays a hash aggregate.
-        grouped = (rows.groupBy("seed", F.col("r.class_id").alias("class_id"), F.col("r.key").alias("key"),
-                                F.col("r.stem").alias("stem"), F.col("r.classes").alias("classes"))
-                   .agg(F.sum("r.n").alias("n"))
+        grouped = (rows.groupBy("seed", F.col("c.class_id").alias("class_id"), "key", "stem", "classes")
+                   .agg(F.sum("c.n").alias("n"))
                    .checkpoint())
         beyond = grouped.where(F.col("key").isNull()).select("seed", "class_id", "n")
         # Rank the edge bucket only; rows after `need` belong to the other sets.
