@@ -78,6 +78,9 @@ def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequenc
     ``|score| < max_delta`` (and ``score >= 0`` with ``non_negative``); the
     smallest magnitude wins, ties to the lowest seed.
     """
+    if not (isinstance(seeds, range) and seeds.step == 1):
+        # A seed listed twice is one trial.
+        seeds = list(dict.fromkeys(int(x) for x in seeds))
     n_seeds = len(seeds)
     if n_seeds == 0:
         raise ValueError("at least one seed is required")

@@ -76,7 +76,7 @@ def test_search_equals_brute_force_over_many_cells(spark, monkeypatch):
     box_df = spark.createDataFrame(boxes, "stem string, class_id int")
     cases = [
         dict(seeds=range(1, 60), weights=(0.7, 0.3), min_boxes=10, max_delta=15.0, non_negative=False),
-        dict(seeds=[31, 4, 1000003, 27, -5], weights=(0.5, 0.2, 0.3), min_boxes=5, max_delta=40.0,
+        dict(seeds=[31, 4, 1000003, 27, -5, -5, 4, 31], weights=(0.5, 0.2, 0.3), min_boxes=5, max_delta=40.0,
              non_negative=True),
         dict(seeds=range(3, 25), weights=(0.2, 0.8), min_boxes=1, max_delta=100.0, non_negative=False),
     ]
