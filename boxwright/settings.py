@@ -39,23 +39,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a file system every executor sees; it is read
-    from the session.  Only a local-mode session without the setting gets a
-    fresh private folder, which is then registered as the checkpoint folder.
+    from the session and never changed.  Only a local-mode session without the
+    setting gets a fresh private folder, registered as the checkpoint folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            return sc_dir
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    registered = context.getCheckpointDir()
+    if not root and not registered:
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by "
                 "all executors before running jobs that persist tables or write files")
         root = tempfile.mkdtemp(prefix="boxwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not registered:
+        context.setCheckpointDir(root)
+    return root or registered
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
