@@ -10,11 +10,10 @@ would tell almost nothing apart.  Regions are therefore formed in two steps:
    partner and leaves.  The others are replicated to the regions of their
    rarest shingles, just enough of them that partners meet somewhere.
 2. In each region one document is the pivot and all others get their exact
-   distance from it.  Those within a quarter are linked.  Two documents whose
-   distances from the pivot differ by more than a quarter cannot link
-   (triangle inequality), and two that are linked to the pivot are in one
-   group anyway.  What is left of the region is joined the same way, until
-   nothing is left.
+   distance from it.  Those within a quarter are linked.  The rest of the
+   region is joined in rounds: sets of one group need no further comparison,
+   and two sets whose distances from the pivot differ by more than a quarter
+   cannot link (triangle inequality).  Rounds end when no pair is left.
 """
 
 from __future__ import annotations
@@ -148,32 +147,51 @@ def _regions(sets: DataFrame) -> DataFrame:
             .select("s.region", "set_id"))
 
 
-def near_copy_links(sets: DataFrame) -> DataFrame:
-    """Enough links ``a, b`` between sets to connect every group of near copies."""
-    links = None
-    regions = stored(_regions(sets), "regions")
+def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the Jaccard ``distance`` of the sets ``a`` and ``b``, and whether it links them."""
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"), F.col("n").alias("nx"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"), F.col("n").alias("ny"))
+    either = F.col("nx") + F.col("ny") - F.col("common")
+    return (pairs.join(right, "b").join(left, "a")
+            .select(*pairs.columns, "nx", "ny", F.size(F.array_intersect("x", "y")).alias("common"))
+            .select(*pairs.columns, (1 - F.col("common") / either).alias("distance"),
+                    (4 * F.col("common") >= 3 * either).alias("linked")))
+
+
+def near_copy_links(sets: DataFrame, asking: int = 16) -> DataFrame:
+    """Enough links ``a, b`` between sets to connect every group of near copies.
+
+    ``asking`` is about how many sets per region are compared with the rest of
+    it in the first round; every round takes four times as many.
+    """
+    shared = stored(_regions(sets), "shared-shingles")
+    pivots = (shared.groupBy("region").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("size"))
+              .where("size > 1").drop("size"))
+    around = shared.join(pivots, "region").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct()
+    measured = stored(_measure(around, sets), "distances")
+    links = measured.where("linked").select("a", "b")
+    members = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance")
     while True:
-        pivots = (regions.groupBy("region").agg(F.min("set_id").alias("pivot"), F.count(F.lit(1)).alias("size"))
-                  .where("size > 1").drop("size"))
-        members = stored(regions.join(pivots, "region").where("set_id != pivot"), "region-members")
-        pairs = members.select("pivot", "set_id").distinct()
-        of_pivot = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("others"), F.col("n").alias("m"))
-        common = F.size(F.array_intersect("shingles", "others"))
-        either = F.col("n") + F.col("m") - F.col("common")
-        measured = stored(
-            pairs.join(sets, "set_id").join(of_pivot, "pivot").select("pivot", "set_id", "n", "m", common.alias("common"))
-            .select("pivot", "set_id", (1 - F.col("common") / either).alias("distance"),
-                    (4 * F.col("common") >= 3 * either).alias("linked")), "distances")
-        found = measured.where("linked").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        placed = members.join(measured, ["pivot", "set_id"])
-        nearest = (placed.where("not linked").groupBy(F.col("region").alias("of"))
-                   .agg(F.min("distance").alias("nearest")))
-        # A linked document stays only if one that is not linked can be near it.
-        regions = stored(placed.join(nearest, F.col("region") == F.col("of"))
-                         .where("not linked or distance >= nearest - 0.250001").select("region", "set_id"), "regions")
-        if regions.isEmpty():
+        roots = connected(links)
+        grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
+            "pivot", "set_id", "distance", F.coalesce("root", "set_id").alias("group"))
+        # Only sets outside the region's largest group can still bring a new link.
+        main = (grouped.groupBy("pivot", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("pivot")
+                .agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("all"))
+                .select("pivot", F.col("main.group").alias("main"), (F.col("all") - F.col("main.size")).alias("others"))
+                .where("others > 0"))
+        drawn = F.pmod(F.xxhash64("set_id", F.lit(asking)), F.col("others")) < asking
+        left = stored(grouped.join(main, "pivot").select(
+            "pivot", "set_id", "distance", "group", ((F.col("group") != F.col("main")) & drawn).alias("asks")), "regions")
+        if left.isEmpty():
             return links
+        other = left.select("pivot", *[F.col(c).alias(f"o_{c}") for c in ("set_id", "distance", "group")])
+        near = F.abs(F.col("distance") - F.col("o_distance")) <= 0.250001  # triangle inequality
+        pairs = (left.where("asks").join(other, "pivot").where(near & (F.col("group") != F.col("o_group")))
+                 .select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct())
+        links = links.unionByName(stored(_measure(pairs, sets), "distances").where("linked").select("a", "b"))
+        members = left.where("not asks").select("pivot", "set_id", "distance")
+        asking *= 4
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
