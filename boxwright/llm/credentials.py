@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# kind: (pattern, group that is measured, least characters in it, cheap test whether the text can match)
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# kind: (pattern, group that is measured, least characters in it)
 STRONG = {
-    "assign": (ASSIGN, 2, 8, r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16, "AKIA[A-Z0-9]{12}"),
-    "hex": (r"[0-9a-f]{32,}", 0, 32, "[0-9a-f]{32}"),
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "access": (r"AKIA[A-Z0-9]+", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
-    "user": (r"""(?i)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]+)""",
-             1, 3, r"(?i)\b(?:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]"),
-    "opaque": (r"[A-Za-z0-9+/]{20,}", 0, 20, "[A-Za-z0-9+/]{20}"),
-    "endpoint": (r"[a-z][a-z0-9+.-]*://[^\s\"'<>]+", 0, 8, "://"),
+    "user": (r"""(?i)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]+)""", 1, 3),
+    "opaque": (r"[A-Za-z0-9+/]{20,}", 0, 20),
+    "endpoint": (r"[a-z][a-z0-9+.-]*://[^\s\"'<>]+", 0, 8),
 }
 KINDS = (*STRONG, *WEAK)
 ROLES = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identifier", "user": "identifier",
@@ -33,22 +31,35 @@ NEEDS = {"user": ("secret",), "opaque": ("identifier",), "endpoint": ("identifie
 SCOPE = 300
 
 
+def _possible(text: Column, kind: str) -> Column:
+    """Whether a text can hold reported parts of a kind, by the cheapest sufficient test."""
+    assigns = text.contains("=") | text.contains(":")
+    if kind == "access":
+        return text.contains("AKIA")
+    if kind == "hex":
+        return text.rlike("[0-9a-f]{32}")
+    if kind in ("assign", "user"):
+        return assigns & text.rlike((STRONG | WEAK)[kind][0])
+    # Other weak parts count only beside an identifier.
+    return text.contains("AKIA") | _possible(text, "user")
+
+
 def _found(text: Column, kind: str) -> Column:
     """All matches of a kind in order, each with the characters between it and the match before."""
-    pattern, _, _, test = (STRONG | WEAK)[kind]
+    pattern = (STRONG | WEAK)[kind][0]
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     rows = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), hits.alias("hit"))
     rows = F.transform(rows, lambda r, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), i.alias("i"), r["gap"].alias("gap"), r["hit"].alias("hit")))
     # The text after the last match is a gap without a match.
-    return F.when(text.rlike(test), F.filter(rows, lambda r: r["hit"].isNotNull())).otherwise(
+    return F.when(_possible(text, kind), F.filter(rows, lambda r: r["hit"].isNotNull())).otherwise(
         F.array().cast("array<struct<kind:int,i:int,gap:int,hit:string>>"))
 
 
 def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Strong and weak parts: ``_bw_id, _bw_text (hash), kind, start, end`` in characters, end exclusive."""
     body = F.col(text)
-    hits = (docs.where(F.greatest(*[body.rlike(t) for *_, t in (STRONG | WEAK).values()]))
+    hits = (docs.where(_possible(body, "assign") | _possible(body, "access") | _possible(body, "hex") | _possible(body, "user"))
             .select(F.col(doc_id).alias("_bw_id"), F.xxhash64(body).alias("_bw_text"),
                     F.explode(F.concat(*[_found(body, kind) for kind in KINDS])).alias("m"))
             .select("_bw_id", "_bw_text", "m.*").dropDuplicates(["_bw_id", "_bw_text", "kind", "i"]))
@@ -57,7 +68,7 @@ def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     end = F.sum(F.col("gap") + F.length("hit")).over(before)
     long_enough = F.lit(False)
     for number, kind in enumerate(KINDS):
-        pattern, group, least, _ = (STRONG | WEAK)[kind]
+        pattern, group, least = (STRONG | WEAK)[kind]
         value = F.regexp_extract("hit", pattern, group) if group else F.col("hit")
         fits = F.length(value) >= least
         if kind == "opaque":
