@@ -1,8 +1,8 @@
 """Box geometry as column expressions: sizes, centres, areas and relative coordinates.
 
 Widths are ``xmax - xmin`` with no +1, so degenerate and inverted boxes give
-zero or negative sizes.  Areas are computed in 64-bit integers so that large
-corner values cannot overflow.
+zero or negative sizes.  Sizes are computed in 64-bit integers, so no corner
+values can stop a job; a width or height that does not fit an int is null.
 """
 
 from __future__ import annotations
@@ -11,26 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _difference(high: str, low: str) -> Column:
+    return F.col(high).cast("long") - F.col(low).cast("long")
+
+
 def bbox_w(xmin: str = "xmin", xmax: str = "xmax") -> Column:
-    return (F.col(xmax) - F.col(xmin)).cast("int")
+    return _difference(xmax, xmin).try_cast("int")
 
 
 def bbox_h(ymin: str = "ymin", ymax: str = "ymax") -> Column:
-    return (F.col(ymax) - F.col(ymin)).cast("int")
+    return _difference(ymax, ymin).try_cast("int")
 
 
 def area() -> Column:
-    """``(xmax - xmin) * (ymax - ymin)`` as bigint."""
-    return ((F.col("xmax").cast("long") - F.col("xmin").cast("long"))
-            * (F.col("ymax").cast("long") - F.col("ymin").cast("long")))
+    """``(xmax - xmin) * (ymax - ymin)`` as bigint; null beyond its range."""
+    return F.try_multiply(_difference("xmax", "xmin"), _difference("ymax", "ymin"))
 
 
 def x_center() -> Column:
-    return F.col("xmax").cast("double") - (F.col("xmax") - F.col("xmin")).cast("double") / 2.0
+    return F.col("xmax").cast("double") - _difference("xmax", "xmin").cast("double") / 2.0
 
 
 def y_center() -> Column:
-    return F.col("ymax").cast("double") - (F.col("ymax") - F.col("ymin")).cast("double") / 2.0
+    return F.col("ymax").cast("double") - _difference("ymax", "ymin").cast("double") / 2.0
 
 
 def with_geometry(boxes: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ def rstrip_ws(text: Column) -> Column:
 def signed_int(text: Column) -> Column:
     """Trimmed text as int when it is an optionally signed decimal integer that fits."""
     t = strip_ws(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def digits_int(text: Column) -> Column:
     """Text as int when it is one or more ASCII digits that fit; anything else is null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def six_decimals(value: Column) -> Column:

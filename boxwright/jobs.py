@@ -546,18 +546,21 @@ def export_images(spark: SparkSession, root: str, out: str | None = None,
 
 def write_crops(spark: SparkSession, root: str, out: str | None = None, raw_ids=DEFAULT_CROP_RAW_IDS,
                 min_area: int = DEFAULT_CROP_MIN_AREA) -> DataFrame:
-    """Write the classification dataset: a folder per requested class, one file per crop."""
+    """Write the classification dataset: a folder per requested class, one file per crop.
+
+    Crops that cannot be written are listed with a reason in ``_not_written``.
+    """
     from boxwright.operators.crops import crop_folders, crop_manifest
     from boxwright.operators.pixels import crop_objects as cut
     from boxwright.settings import checkpoint_root
-    from boxwright.sinks.media import write_crops as write
+    from boxwright.sinks.media import crop_problem, write_crops as write
     ds = _ds(spark, root)
     checkpoint_root(spark)
     crops = cut(crop_manifest(ds.boxes, ds.tables.class_catalog, raw_ids, min_area), ds.tables.image_files).checkpoint()
     folders = crop_folders(ds.tables.class_catalog, raw_ids)
     names = [r["folder"] for r in folders.collect()]
     write(crops, names, _out(spark, "crops", out))
-    counts = (crops.where(~F.col("empty"))
+    counts = (crops.where(crop_problem().isNull())
               .groupBy(F.substring_index("rel_path", "/", 1).alias("folder"))
               .agg(F.count(F.lit(1)).alias("crops")))
     return (folders.join(counts, "folder", "left")
@@ -592,7 +595,7 @@ def ingest_label_files(spark: SparkSession, root: str, table: str | None = None,
 
     from boxwright.streaming.ingest import ingest
     folder = _out(spark, "label_ingest", None)
-    return ingest(spark, root, table or os.path.join(folder, "table"), checkpoint or os.path.join(folder, "checkpoint"))
+    return ingest(spark, f"{root}/label_files.parquet", table or os.path.join(folder, "table"), checkpoint or os.path.join(folder, "checkpoint"))
 
 
 # --- validation and search -----------------------------------------------------

@@ -43,20 +43,17 @@ def md5_prefix_bucket(key: Column, hex_digits: int = 3) -> Column:
     return F.substring(key, 1, hex_digits)
 
 
-def string_boundaries(df: DataFrame, col: str, n_buckets: int = 256, sample_rows: int = 100_000,
-                      sample_modulus: int = 1024) -> list[str]:
-    """Approximate quantiles of a string column from a bounded deterministic sample.
+def string_boundaries(df: DataFrame, col: str, n_buckets: int = 256, sample_rows: int = 50_000) -> list[str]:
+    """Approximate quantiles of a string column from an unbiased sample.
 
-    About one value in ``sample_modulus`` is sampled by a hash of the value
-    (not by ``rand``, so the sample does not depend on partitioning), and at
-    most ``sample_rows`` values reach the driver.  Small inputs give no
-    boundaries, which means a single bucket.
+    Values are sampled by their hash (not by ``rand``, so the sample does not
+    depend on partitioning), at a rate that gives about ``sample_rows`` of them
+    whatever the size of the table.
     """
-    sample = (df.select(col).where(F.pmod(F.xxhash64(col), F.lit(sample_modulus)) == 0)
-              .limit(sample_rows).collect())
-    values = sorted({r[0] for r in sample if r[0] is not None}, key=lambda s: s.encode("utf-8"))
-    if len(values) < 2:
-        return []
+    total = df.count()
+    drawn = F.pmod(F.xxhash64(col), F.lit(max(1, total // sample_rows))) == 0
+    values = sorted({r[0] for r in df.select(col).where(drawn).collect() if r[0] is not None},
+                    key=lambda s: s.encode("utf-8"))
     step = max(1, len(values) // n_buckets)
     return values[step::step][: n_buckets - 1]
 

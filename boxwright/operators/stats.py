@@ -68,11 +68,16 @@ def class_distribution_wide(distribution: DataFrame, resolution: DataFrame, spli
             .pivot("split", list(split_names))
             .agg(F.first("n_boxes").alias("n"), F.first("fraction").alias("fraction"),
                  F.first("delta").alias("delta"), F.first("total").alias("total")))
-    total = F.coalesce(*[F.col(f"{s}_total") for s in split_names])
+
+    def of(split: str, measure: str):
+        # Set names come from list files and may hold any character.
+        return F.col("`" + f"{split}_{measure}".replace("`", "``") + "`")
+
+    total = F.coalesce(*[of(s, "total") for s in split_names])
     cols = [F.col("class_id"), F.col("class_name").alias("class"), total.cast("long").alias("n_total")]
     for s in split_names:
-        cols += [F.col(f"{s}_n").cast("long").alias(f"n_{s}"), F.col(f"{s}_fraction").alias(f"fraction_{s}"),
-                 F.col(f"{s}_delta").alias(f"delta_{s}")]
+        cols += [of(s, "n").cast("long").alias(f"n_{s}"), of(s, "fraction").alias(f"fraction_{s}"),
+                 of(s, "delta").alias(f"delta_{s}")]
     return wide.join(F.broadcast(class_names(resolution)), "class_id", "left").select(*cols)
 
 

@@ -7,7 +7,7 @@ import struct
 import sys
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions import png
@@ -90,11 +90,23 @@ def _encode_crops(batches):
                                          names=["rel_path", "content"])
 
 
+def crop_problem() -> Column:
+    """Why a crop is not written: it has no pixels, or its path leaves the class folder; else null."""
+    rel = F.col("rel_path")
+    return (F.when(F.col("empty"), "empty")
+            .when(rel.isNull() | rel.rlike(r"^.:|(^|[/\\])(\.\.)?([/\\]|\z)"), "unsafe path"))
+
+
 def write_crops(crops: DataFrame, folders: list[str], out: str) -> None:
-    """Create every class folder (even empty) and write each non-empty crop as PNG."""
+    """Create every class folder (even empty) and write each crop as PNG.
+
+    Empty crops and those with an unsafe path are reported in ``_not_written``.
+    """
     for folder in folders:
         os.makedirs(os.path.join(out, check_rel_path(folder)), exist_ok=True)
-    todo = crops.where(~F.col("empty")).select("rel_path", "crop_width", "crop_height", "pixels")
+    crops.select("rel_path", crop_problem().alias("reason")).where("reason is not null").write.parquet(
+        os.path.join(out, "_not_written"))
+    todo = crops.where(crop_problem().isNull()).select("rel_path", "crop_width", "crop_height", "pixels")
     write_named_files(todo.mapInArrow(_encode_crops, "rel_path string, content binary"), out)
 
 

@@ -125,18 +125,19 @@ def upsert(table: str, n_buckets: int = DEFAULT_BUCKETS):
     return merge
 
 
-def ingest(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-           file_glob: str = "label_files.parquet", max_files_per_trigger: int | None = None,
-           n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
+           max_files_per_trigger: int | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run the ingest stream over everything available, then return the current files.
 
-    ``source_dir`` is watched for Parquet delivery files matching
-    ``file_glob``.  Running it again later picks up only new files.
+    ``source`` is the delivery table: one Parquet file, or a folder to which
+    deliveries add part files.  Running it again later picks up only new files.
     """
-    reader = spark.readStream.schema(LABEL_FILES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(LABEL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Given as a pattern, because a plain stream path must be a folder.
+    folder, name = os.path.split(source.rstrip("/"))
+    stream = reader.parquet(f"{folder}/{{{name}}}")
     query = (stream.writeStream.foreachBatch(upsert(table, n_buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
