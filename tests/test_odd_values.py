@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from boxwright.dataset import Dataset
 from boxwright.functions.geometry import coco_bbox, with_geometry
 from boxwright.functions.text import digits_int
 from boxwright.operators.ranking import boundary_bucket, string_boundaries
@@ -30,11 +31,10 @@ def test_sorted_stems_fall_into_even_ranges(spark):
     assert len(sizes) == 16 and max(sizes) < 3 * 200_000 / 16
 
 
-def test_wide_distribution_takes_any_set_name(spark):
+def test_wide_distribution_takes_any_set_name(spark, small):
     rows = spark.createDataFrame([(1, "v1.0 `a`", 5, 5, 1.0, 0.0)],
                                  "class_id int, split string, total long, n_boxes long, fraction double, delta double")
-    names = spark.createDataFrame([(1, "car", True)], "class_id int, class_name string, included boolean")
-    wide = class_distribution_wide(rows, names, ["v1.0 `a`"]).collect()[0]
+    wide = class_distribution_wide(rows, Dataset(spark, small).resolution(), ["v1.0 `a`"]).collect()[0]
     assert wide["n_v1.0 `a`"] == 5
 
 
