@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxwright.llm.common import stored
+
 # kind: (pattern, group that is measured, least characters in it)
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -109,7 +111,8 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE, doc_id: str = "doc_id", te
     rows get the same ones.  An empty table gives an empty result.
     """
     names = F.array(*[F.lit(k) for k in KINDS])
-    spans = (link_parts(find_parts(docs, doc_id, text), scope).groupBy("_bw_id", "_bw_text")
+    parts = stored(find_parts(docs, doc_id, text), "credential-parts")
+    spans = (link_parts(parts, scope).groupBy("_bw_id", "_bw_text")
              .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("s"))
              .select(F.struct("_bw_id", "_bw_text").alias("_bw_of"), F.transform("s", lambda s: F.struct(
                  names[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("_bw_spans")))
