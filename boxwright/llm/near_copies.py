@@ -173,6 +173,8 @@ def near_copy_links(sets: DataFrame, asking: int = 16) -> DataFrame:
     members = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance")
     while True:
         roots = connected(links)
+        # One link from every set to its root connects the same groups.
+        links = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
         grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
             "pivot", "set_id", "distance", F.coalesce("root", "set_id").alias("group"))
         # Only sets outside the region's largest group can still bring a new link.
