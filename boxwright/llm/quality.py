@@ -4,7 +4,8 @@ Two histograms describe a document: its character classes and its common
 words.  The reference of a language is the sum of both over all its documents.
 A document of sufficient length is rejected when the Jensen-Shannon distance
 of either histogram from the reference is too large: such text is not prose of
-its language, whatever it is.
+its language, whatever it is.  The limit for words follows from the reference:
+it lies just below the distance of a text without any common word.
 """
 
 from __future__ import annotations
@@ -35,7 +36,11 @@ class Limits:
     # Documents below these sizes are too short to compare with a language.
     min_compared_words: int = 100
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.75
+    # Largest word distance, as a share of that of a text without common words.
+    max_word_share: float = 0.95
+    # Where a text without common words is nearer than this, the common words
+    # are not those of the language and are not compared.
+    min_word_range: float = 0.2
 
 
 def _character_counts(text: Column, n_spaces: Column) -> Column:
@@ -131,16 +136,19 @@ def judge(measured: DataFrame, references: DataFrame, limits: Limits = Limits(),
 
     Short documents are judged by length and repetition alone.
     """
-    ref = references.select(F.struct("*").alias("_bw_ref"))
+    wordless = F.array(*[F.lit(0.0)] * len(COMMON_WORDS), F.lit(1.0))
+    ref = (references.withColumn("word_range", jensen_shannon(wordless, F.col("words")))
+           .select(F.struct("*").alias("_bw_ref")))
     q = F.col(out)
     joined = measured.join(ref, F.col(lang).eqNullSafe(F.col("_bw_ref")["_bw_lang"]), "left")
     failed = ((q["n_words"] < limits.min_words)
               | (q["n_repeat_words"] > limits.max_repeated * q["n_words"]))
     character = jensen_shannon(q["characters"].cast("array<double>"), F.col("_bw_ref")["characters"])
     word = jensen_shannon(q["words"].cast("array<double>"), F.col("_bw_ref")["words"])
+    word_range = F.col("_bw_ref")["word_range"]
     odd = ((q["n_words"] >= limits.min_compared_words)
            & ((F.col("_bw_character") > limits.max_character_distance)
-              | (F.col("_bw_word") > limits.max_word_distance)))
+              | ((word_range >= limits.min_word_range) & (F.col("_bw_word") > limits.max_word_share * word_range))))
     return (joined.select("*", character.alias("_bw_character"), word.alias("_bw_word"))
             .withColumn(out, q.withField("base_failed", failed).withField("kept", ~failed & ~odd)
                         .withField("character_distance", F.col("_bw_character"))
