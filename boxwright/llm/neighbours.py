@@ -3,14 +3,16 @@
 Vectors are dealt into blocks.  In a block, every random direction has an array
 of the vectors sorted by their projection.  A query opens a window around its
 own projection in each array; a vector collides where it lies in the window.
-While too few vectors collide often enough, all windows grow by a factor
-(virtual rehashing: no table is built again).  Vectors at the threshold are
-then compared exactly.
+Vectors that collide often enough are compared exactly.  All windows grow by a
+factor (virtual rehashing: no table is built again) until any vector nearer
+than the k-th best found so far would almost surely have been compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,30 @@ from boxwright.worker import provide_package
 PROJECTIONS = 48
 # Collisions, as a share of the projections, that make a candidate.
 THRESHOLD = 0.7
-# Candidates wanted per block and query: this share of the block, and a fixed number.
-WANTED_SHARE, WANTED = 0.06, 60
+# Least probability that a vector as near as the k-th best becomes a candidate.
+SURE = 0.98
 GROWTH = 1.3
 # Vectors and queries compared in one task.
 BLOCK, QUERIES = 16_384, 8_192
 
 
+def _sure_reach() -> float:
+    """Half a window, per unit of distance, in which a vector is a candidate with probability ``SURE``.
+
+    The projections of two vectors differ by a normal variable whose deviation
+    is their distance, independently for each direction.
+    """
+    least, low, high = math.ceil(THRESHOLD * PROJECTIONS), 0.0, 1.0
+    for _ in range(40):
+        p = (low + high) / 2
+        reached = sum(math.comb(PROJECTIONS, i) * p**i * (1 - p)**(PROJECTIONS - i) for i in range(least, PROJECTIONS + 1))
+        low, high = (p, high) if reached < SURE else (low, p)
+    return NormalDist().inv_cdf((1 + high) / 2)
+
+
+SURE_REACH = _sure_reach()
+
+
 class Projections:
     """Sorted projections of unit vectors."""
 
@@ -41,24 +60,39 @@ class Projections:
         self._sorted = np.take_along_axis(values, self._order, 0).T.copy()
         self._order = self._order.T.copy()
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Numbers of the vectors that collide often enough with the query."""
+    def nearest(self, query: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the compared vectors, the ``k`` nearest of ``others`` (a mask) among them."""
         n = len(self._vectors)
-        wanted = min(n, WANTED + k + int(n * WANTED_SHARE))
         centre = query / np.sqrt((query * query).sum()) @ self._directions
+        hits, waiting = np.zeros(n, np.int64), others.copy()
+        rows, scores = np.zeros(0, np.int64), np.zeros(0)
+        left = right = None
         reach = 0.25
         while True:
-            low = [np.searchsorted(row, c - reach, "left") for row, c in zip(self._sorted, centre)]
-            high = [np.searchsorted(row, c + reach, "right") for row, c in zip(self._sorted, centre)]
-            inside = np.concatenate([row[a:b] for row, a, b in zip(self._order, low, high)])
-            found = np.flatnonzero(np.bincount(inside, minlength=n) >= THRESHOLD * PROJECTIONS)
-            if len(found) >= wanted:
-                return found
-            reach *= GROWTH
+            low = [int(np.searchsorted(row, c - reach, "left")) for row, c in zip(self._sorted, centre)]
+            high = [int(np.searchsorted(row, c + reach, "right")) for row, c in zip(self._sorted, centre)]
+            # Only what the windows gained is counted.
+            if left is None:
+                gained = [row[a:b] for row, a, b in zip(self._order, low, high)]
+            else:
+                gained = [row[a:b] for row, a, b in zip(self._order, low, left)]
+                gained += [row[a:b] for row, a, b in zip(self._order, right, high)]
+            hits += np.bincount(np.concatenate(gained), minlength=n)
+            left, right = low, high
+            new = np.flatnonzero(waiting & (hits >= THRESHOLD * PROJECTIONS))
+            waiting[new] = False
+            rows, scores = np.append(rows, new), np.append(scores, self.scores(query, new))
+            enough = math.inf
+            if len(rows) >= k:
+                worst = np.partition(scores, len(scores) - k)[len(scores) - k]
+                enough = SURE_REACH * math.sqrt(max(0.0, 2 - 2 * worst))
+            if reach >= enough or not waiting.any():
+                return rows, scores
+            reach = min(reach * GROWTH, enough)
 
     def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Cosines; equal vectors get exactly equal ones."""
-        return (self._vectors[rows] * query).sum(1) / (self._norms[rows] * np.sqrt((query * query).sum()))
+        return np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * np.sqrt((query * query).sum()))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -98,9 +132,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: st
         if len(left) and len(right):
             names, index = left.column("id").to_numpy(), Projections(_matrix(left.column("v")))
             for query, own in zip(_matrix(right.column("v")), right.column("id").to_pylist()):
-                near = index.candidates(query, k + int((names == own).sum()))
-                near = near[names[near] != own]
-                scores = index.scores(query, near)
+                near, scores = index.nearest(query, names != own, k)
                 best = np.lexsort((names[near], -scores))[:k]
                 found.extend(zip([own] * len(best), names[near][best].tolist(), scores[best].tolist()))
         own, near, scores = zip(*found) if found else ((), (), ())
