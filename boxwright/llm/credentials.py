@@ -29,7 +29,7 @@ ROLES = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "ide
          "endpoint": "endpoint"}
 # Roles that must stand in scope before a weak part counts.
 NEEDS = {"user": ("secret",), "opaque": ("identifier",), "endpoint": ("identifier", "secret")}
-# Characters between the starts of linked parts.
+# Most characters between the end of one linked part and the start of the next.
 SCOPE = 300
 
 
@@ -81,24 +81,32 @@ def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Keep strong parts, and weak ones whose complements start within ``scope`` characters.
+    """Keep strong parts, and weak ones with complements at most ``scope`` characters before or after them.
 
-    Both sides are cut into cells of that length, so only neighbours meet.
+    Only the facing ends of two parts matter, however long the parts are.
+    Positions are negative when looking ahead, so one condition serves both
+    directions.  They are cut into cells of ``scope``, so only neighbours meet.
     """
+    def ends(before: str, after: str) -> Column:
+        return F.explode(F.array(F.struct(F.lit(False).alias("ahead"), F.col(before).alias("at")),
+                                 F.struct(F.lit(True).alias("ahead"), (-F.col(after)).alias("at"))))
+
     role = F.element_at(F.create_map(*[F.lit(x) for k in KINDS for x in (KINDS.index(k), ROLES[k])]), F.col("kind"))
-    cell = F.floor(F.col("start") / scope)
-    offers = parts.select(F.col("_bw_id").alias("o_id"), F.col("_bw_text").alias("o_text"), role.alias("o_role"),
-                          F.col("start").alias("o_start"), F.col("end").alias("o_end"),
-                          F.explode(F.array(cell - 1, cell, cell + 1)).alias("o_cell"))
+    cell = F.floor(F.col("o.at") / scope)
+    offers = (parts.select(F.col("_bw_id").alias("o_id"), F.col("_bw_text").alias("o_text"), role.alias("o_role"),
+                           ends("end", "start").alias("o"))
+              .select("*", F.explode(F.array(cell, cell + 1)).alias("o_cell")))
     near = ((F.col("_bw_text") == F.col("o_text")) & F.col("_bw_id").eqNullSafe(F.col("o_id"))
-            & (F.col("cell") == F.col("o_cell")) & (F.abs(F.col("start") - F.col("o_start")) <= scope)
-            & ((F.col("end") <= F.col("o_start")) | (F.col("start") >= F.col("o_end"))))
+            & (F.col("w.ahead") == F.col("o.ahead")) & (F.floor(F.col("w.at") / scope) == F.col("o_cell"))
+            & (F.col("w.at") - F.col("o.at")).between(0, scope))
     kept = parts.where(F.col("kind") < len(STRONG))
     for kind, roles in NEEDS.items():
-        weak = parts.where(F.col("kind") == KINDS.index(kind)).withColumn("cell", cell)
+        weak = parts.where(F.col("kind") == KINDS.index(kind))
         for wanted in roles:
-            weak = weak.join(offers.where(F.col("o_role") == wanted), near, "left_semi")
-        kept = kept.unionByName(weak.drop("cell"))
+            # A part with complements on both sides is found twice.
+            weak = (weak.select("*", ends("start", "end").alias("w"))
+                    .join(offers.where(F.col("o_role") == wanted), near, "left_semi").drop("w").distinct())
+        kept = kept.unionByName(weak)
     return kept
 
 
