@@ -196,6 +196,17 @@ def near_copy_links(sets: DataFrame, asking: int = 16) -> DataFrame:
         asking *= 4
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row per document: ``_bw_id, _bw_text`` (hash), ``n, group``."""
+    provide_package(docs.sparkSession)
+    body = docs.select(F.col(doc_id).alias("_bw_id"), F.xxhash64(text).alias("_bw_text"), F.col(text).alias("_bw_body"))
+    kind = docs.select(doc_id).schema[0].dataType.simpleString()
+    members = stored(body.mapInArrow(_describe, f"_bw_id {kind}, _bw_text long, n long, set_id long"), "members")
+    roots = connected(near_copy_links(_candidates(body, members)))
+    return (members.join(roots, F.col("set_id") == F.col("node"), "left")
+            .select("_bw_id", "_bw_text", "n", F.coalesce("root", "set_id").alias("group")))
+
+
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -205,14 +216,30 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     part, and get the group's smallest id or null.  An empty table gives an
     empty result.
     """
-    provide_package(docs.sparkSession)
-    body = docs.select(F.col(doc_id).alias("_bw_id"), F.xxhash64(text).alias("_bw_text"), F.col(text).alias("_bw_body"))
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    members = stored(body.mapInArrow(_describe, f"_bw_id {kind}, _bw_text long, n long, set_id long"), "members")
-    roots = connected(near_copy_links(_candidates(body, members)))
-    grouped = (members.join(roots, F.col("set_id") == F.col("node"), "left")
-               .select("_bw_id", "n", F.coalesce("root", "set_id").alias("group")))
+    grouped = _grouped(docs, doc_id, text)
     smallest = grouped.where("n > 0").groupBy("group").agg(F.min("_bw_id").alias("least"))
     return (grouped.join(smallest, "group", "left")
             .select(F.col("_bw_id").alias(doc_id), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("_bw_id")).alias("component_id")))
+
+
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one document of every group of near copies: that with the smallest id.
+
+    One without an id stays only where the whole group has none.  Null, empty
+    and blank texts have no group and stay.  Of rows with equal id and text one
+    stays.
+    """
+    rows = (_grouped(docs, doc_id, text).groupBy("_bw_id", "_bw_text")
+            .agg(F.count(F.lit(1)).alias("rows"), F.first("n").alias("n"), F.first("group").alias("group")))
+    rows = stored(rows, "group-members")
+    first = F.min(F.struct(F.col("_bw_id").isNull(), "_bw_id", "_bw_text", "rows")).alias("head")
+    heads = stored(rows.where("n > 0").groupBy("group").agg(first).select("head._bw_id", "head._bw_text", "head.rows")
+                   .unionByName(rows.where("n = 0").select("_bw_id", "_bw_text", "rows")), "group-heads")
+
+    def of(which: DataFrame) -> DataFrame:
+        # Ids repeat, so a row is found by its text as well.
+        return docs.join(which, (F.xxhash64(docs[text]) == which["_bw_text"])
+                         & docs[doc_id].eqNullSafe(which["_bw_id"]), "left_semi")
+
+    return of(heads.where("rows = 1")).unionByName(of(heads.where("rows > 1")).dropDuplicates([doc_id, text]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxwright.llm.common import stored
 from boxwright.llm.credentials import redact, scan_secrets
 from boxwright.llm.mixing import mix_sources
-from boxwright.llm.near_copies import group_near_copies
+from boxwright.llm.near_copies import one_per_group
 from boxwright.llm.packing import pack_documents
 from boxwright.llm.quality import rate_quality
 
@@ -26,20 +26,8 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
-
-    Documents without an id stay unless one with an id is a near copy of them;
-    of repeated rows one stays.
-    """
-    heads = (group_near_copies(docs).where("doc_id = component_id or component_id is null")
-             .groupBy(F.col("doc_id").alias("head")).agg(F.count(F.lit(1)).alias("rows")))
-    heads = stored(heads, "group-heads")
-
-    def rows(which: DataFrame) -> DataFrame:
-        return docs.join(which, docs["doc_id"].eqNullSafe(which["head"]), "left_semi")
-
-    repeated = rows(heads.where("rows > 1")).dropDuplicates(["doc_id", "text"])
-    return rows(heads.where("rows = 1")).unionByName(repeated)
+    """Keep one document of every group of near copies."""
+    return one_per_group(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
