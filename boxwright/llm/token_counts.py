@@ -1,9 +1,9 @@
-"""Count tokens with a finite-state transducer that runs on all parts of the texts at once.
+"""Count tokens of pieces that a finite-state transducer cuts from all parts of the texts at once.
 
 A byte-level vocabulary first cuts a text into pieces.  Here that rule is a
-small deterministic transducer over character classes.  A transition that
-starts a piece emits the token count of the piece before it, compiled once per
-distinct piece.
+small deterministic transducer over character classes.  Its transitions
+tell only where a piece starts.  The tokens of each distinct piece are counted
+by merging its bytes with the vocabulary, outside the transducer.
 
 Texts are read in chunks of equal length, all in step.  A chunk's first state
 is unknown, so it runs from every state and gives a map from first to last
