@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwright.llm import (credentials, languages, licences, mixing, near_copies, neighbours, packing, quality,
-                           token_counts, token_files)
+from boxwright.llm import (best_fit, credentials, languages, lexical_search, licences, mixing, near_copies, neighbours,
+                           packing, quality, token_counts, token_files)
 from boxwright.llm.common import stored
 from boxwright.settings import checkpoint_root
 
@@ -103,3 +103,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return neighbours.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def best_fit_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in as few 1,024-token sequences as possible."""
+    pieces = best_fit.pack_best_fit(_documents(spark, folder, "text"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are lexically nearest to every benchmark item."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.rank_documents(_documents(spark, folder, "text"), items)

@@ -81,6 +81,24 @@ class WordEncoder:
         return b"".join(map(own.__getitem__, words))
 
 
+class ByteEncoder:
+    """Ids of whole texts for byte-level vocabularies; strings of added tokens count as these tokens."""
+
+    # How such vocabularies split a text before they merge bytes.
+    PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, spec: str) -> None:
+        content, letters = json.loads(spec), _letter_bytes()
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): number for token, number in content["model"]["vocab"].items()
+                 if token not in added}
+        self._encoding = tiktoken.Encoding("texts", pat_str=self.PIECES, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        return self._encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+
+
 _encoders: dict[tuple[type, int], object] = {}
 
 
