@@ -175,7 +175,8 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: in
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_locally(batches, worker_copy(ByteEncoder, spec.value), end, capacity)
 
-    packed = stored(docs.select(F.col(f"`{doc_id}`").alias("_bw_id"), F.col(f"`{text}`")).mapInArrow(
+    body = docs.select(F.col(f"`{doc_id}`").alias("_bw_id"), F.col(f"`{text}`").alias("_bw_text"))
+    packed = stored(body.mapInArrow(
         pack, f"_bw_id {kind}, piece int, start long, length long, ids binary, bin long, offset long"), "packed-pieces")
     groups = packed.agg(F.max(F.shiftright("bin", 40))).first()[0]
     moves = _moved_bins(packed, capacity, (groups or 0) + 1)
