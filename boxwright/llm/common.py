@@ -35,6 +35,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of a table, also those with dots or backticks in their names."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in df.columns]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]

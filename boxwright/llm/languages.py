@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 EXAMPLES = 4000
 # Characters turned into vectors at a time.
 BLOCK = 1 << 20
+# Distinct trigrams whose vectors are held at a time.
+GRAMS = 1 << 13
 
 _VECTORS = np.random.Generator(np.random.PCG64(77)).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
 _symbols: list[np.ndarray] = []
@@ -63,19 +65,26 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 def _bundle(texts: list[str]) -> np.ndarray:
     letters = _symbol_table()[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)].astype(np.int32)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    # Runs of other characters count as one word boundary.
-    keep = (letters > 0) | np.append(True, letters[:-1] > 0)
+    # Runs of other characters count as one word boundary, and so does the start of a text.
+    keep = (letters > 0) | np.append(True, letters[:-1] > 0) | np.append(True, owner[1:] > owner[:-1])
     letters, owner = letters[keep], owner[keep]
     a, b, c = letters[:-2], letters[1:-1], letters[2:]
     whole = (owner[:-2] == owner[2:]) & (b > 0)
     grams, owner = ((a * SYMBOLS + b) * SYMBOLS + c)[whole], owner[:-2][whole]
-    distinct = np.flatnonzero(np.bincount(grams, minlength=1))
-    place = np.zeros(SYMBOLS**3, np.int32)
-    place[distinct] = np.arange(len(distinct))
-    counts = np.bincount(owner * len(distinct) + place[grams], minlength=len(texts) * len(distinct))
-    a, b, c = distinct // SYMBOLS**2, distinct // SYMBOLS % SYMBOLS, distinct % SYMBOLS
-    bound = np.roll(_VECTORS, 2, 1)[a] * np.roll(_VECTORS, 1, 1)[b] * _VECTORS[c]
-    return counts.reshape(len(texts), len(distinct)).astype(np.float32) @ bound.astype(np.float32)
+    pairs, counts = np.unique(grams.astype(np.int64) * len(texts) + owner, return_counts=True)
+    grams, owner = np.divmod(pairs, len(texts))
+    # Texts of large alphabets hold hundreds of thousands of trigrams, so these are bound a block at a time.
+    distinct, place = np.unique(grams, return_inverse=True)
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(distinct), GRAMS):
+        part = distinct[first:first + GRAMS]
+        a, b, c = part // SYMBOLS**2, part // SYMBOLS % SYMBOLS, part % SYMBOLS
+        bound = np.roll(_VECTORS, 2, 1)[a] * np.roll(_VECTORS, 1, 1)[b] * _VECTORS[c]
+        inside = slice(*np.searchsorted(place, (first, first + GRAMS)))
+        held = np.zeros((len(texts), len(part)), np.float32)
+        held[owner[inside], place[inside] - first] = counts[inside]
+        out += held @ bound.astype(np.float32)
+    return out
 
 
 class Model(NamedTuple):

@@ -10,10 +10,11 @@ would tell almost nothing apart.  Regions are therefore formed in two steps:
    partner and leaves.  The others are replicated to the regions of their
    rarest shingles, just enough of them that partners meet somewhere.
 2. In each region one document is the pivot and all others get their exact
-   distance from it.  Those within a quarter are linked.  The rest of the
-   region is joined in rounds: sets of one group need no further comparison,
-   and two sets whose distances from the pivot differ by more than a quarter
-   cannot link (triangle inequality).  Rounds end when no pair is left.
+   distance from it.  Those within a quarter are linked.  Sets of one group
+   need no further comparison.  All others are compared with the rest of the
+   region, unless their sizes or their distances from the pivot differ too much
+   (triangle inequality).  Large regions are cut into parts, so that a task
+   compares two parts by a matrix product and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ SHINGLE = 5
 # Part of the hash range whose shingles are counted over the whole corpus.
 # More than a quarter of a document's shingles must be able to fall into it.
 COUNTED = 0.4
+# Most difference between the distances of linked sets from a pivot (triangle inequality).
+NEAR = 0.250001
+# Sets and shingles in a part of a region, and shingles compared at once.
+UNIT_SETS = 2048
+UNIT_SHINGLES = 1 << 21
+COLUMNS = 4096
 
 
 def _shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -158,42 +165,94 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     (4 * F.col("common") >= 3 * either).alias("linked")))
 
 
-def near_copy_links(sets: DataFrame, asking: int = 16) -> DataFrame:
-    """Enough links ``a, b`` between sets to connect every group of near copies.
-
-    ``asking`` is about how many sets per region are compared with the rest of
-    it in the first round; every round takes four times as many.
-    """
+def _compare_unit(table: pa.Table) -> pa.Table:
+    """Links between askers and others of one unit, just enough to connect their groups."""
+    names = ("set_id", "n", "distance", "group")
+    values = {c: table.column(c).to_numpy() for c in (*names, "asks", "answers")}
+    asks, answers = np.flatnonzero(values["asks"]), np.flatnonzero(values["answers"])
+
+    def both(column: str) -> tuple[np.ndarray, np.ndarray]:
+        return values[column][asks][:, None], values[column][answers][None, :]
+
+    (nx, ny), (dx, dy), (gx, gy) = both("n"), both("distance"), both("group")
+    possible = (4 * np.minimum(nx, ny) >= 3 * np.maximum(nx, ny)) & (np.abs(dx - dy) <= NEAR) & (gx != gy)
+    asks, answers = asks[possible.any(1)], answers[possible.any(0)]
+    found = []
+    if len(asks) and len(answers):
+        lists = table.column("shingles").combine_chunks()
+        common = _common_counts(lists, asks, answers)
+        (nx, ny), (gx, gy) = both("n"), both("group")
+        near = np.argwhere((4 * common >= 3 * (nx + ny - common)) & (gx != gy))
+        roots: dict[int, int] = {}
+
+        def root(group: int) -> int:
+            while group in roots:
+                group = roots[group]
+            return group
+
+        for i, j in near.tolist():
+            left, right = root(int(values["group"][asks[i]])), root(int(values["group"][answers[j]]))
+            if left != right:
+                roots[left] = right
+                found.append((int(values["set_id"][asks[i]]), int(values["set_id"][answers[j]])))
+    return pa.table({name: pa.array([pair[k] for pair in found], pa.int64()) for k, name in enumerate("ab")})
+
+
+def _common_counts(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shared shingles for every pair of sets, as a product of 0/1 matrices."""
+    def entries(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        taken = lists.take(pa.array(rows))
+        return np.repeat(np.arange(len(rows)), np.diff(taken.offsets.to_numpy())), taken.flatten().to_numpy()
+
+    (x_row, x), (y_row, y) = entries(left), entries(right)
+    shared = np.intersect1d(x, y)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        part = shared[first:first + COLUMNS]
+        sides = []
+        for rows, row, values in ((len(left), x_row, x), (len(right), y_row, y)):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[place] == values
+            side = np.zeros((rows, len(part)), np.float32)
+            side[row[hit], place[hit]] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    return common
+
+
+def near_copy_links(sets: DataFrame) -> DataFrame:
+    """Enough links ``a, b`` between sets to connect every group of near copies."""
     shared = stored(_regions(sets), "shared-shingles")
     pivots = (shared.groupBy("region").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("size"))
               .where("size > 1").drop("size"))
     around = shared.join(pivots, "region").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct()
     measured = stored(_measure(around, sets), "distances")
-    links = measured.where("linked").select("a", "b")
-    members = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance")
-    while True:
-        roots = connected(links)
-        # One link from every set to its root connects the same groups.
-        links = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-        grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-            "pivot", "set_id", "distance", F.coalesce("root", "set_id").alias("group"))
-        # Only sets outside the region's largest group can still bring a new link.
-        main = (grouped.groupBy("pivot", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("pivot")
-                .agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("all"))
-                .select("pivot", F.col("main.group").alias("main"), (F.col("all") - F.col("main.size")).alias("others"))
-                .where("others > 0"))
-        drawn = F.pmod(F.xxhash64("set_id", F.lit(asking)), F.col("others")) < asking
-        left = stored(grouped.join(main, "pivot").select(
-            "pivot", "set_id", "distance", "group", ((F.col("group") != F.col("main")) & drawn).alias("asks")), "regions")
-        if left.isEmpty():
-            return links
-        other = left.select("pivot", *[F.col(c).alias(f"o_{c}") for c in ("set_id", "distance", "group")])
-        near = F.abs(F.col("distance") - F.col("o_distance")) <= 0.250001  # triangle inequality
-        pairs = (left.where("asks").join(other, "pivot").where(near & (F.col("group") != F.col("o_group")))
-                 .select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct())
-        links = links.unionByName(stored(_measure(pairs, sets), "distances").where("linked").select("a", "b"))
-        members = left.where("not asks").select("pivot", "set_id", "distance")
-        asking *= 4
+    roots = stored(connected(measured.where("linked").select("a", "b")), "pivot-groups")
+    members = measured.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance").join(
+        sets.select("set_id", "n"), "set_id")
+    grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
+        "pivot", "set_id", "n", "distance", F.coalesce("root", "set_id").alias("group"))
+    # Only sets outside the region's largest group can still bring a new link.
+    main = (grouped.groupBy("pivot", "group").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"))
+            .groupBy("pivot").agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("size"),
+                                  F.sum("shingles").alias("shingles"))
+            .where("size > main.size").select("pivot", F.col("main.group").alias("main"), F.greatest(
+                F.ceil(F.col("size") / UNIT_SETS), F.ceil(F.col("shingles") / UNIT_SHINGLES)).cast("int").alias("parts")))
+    # A region is cut into parts, and every pair of parts is a unit of its own.
+    own, asks = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"), F.col("group") != F.col("main")
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    units = F.array_distinct(F.concat(
+        F.transform(others, lambda i: F.struct(i.alias("x"), own.alias("y"))),
+        F.when(asks, F.transform(others, lambda i: F.struct(own.alias("x"), i.alias("y")))).otherwise(F.array())))
+    placed = (grouped.join(main, "pivot").withColumn("own", own).withColumn("outside", asks)
+              .withColumn("unit", F.explode(units))
+              .select("pivot", "unit.x", "unit.y", "set_id", "n", "distance", "group",
+                      (F.col("outside") & (F.col("unit.x") == F.col("own"))).alias("asks"),
+                      (F.col("unit.y") == F.col("own")).alias("answers")))
+    new = (placed.join(sets.select("set_id", "shingles"), "set_id").groupBy("pivot", "x", "y")
+           .applyInArrow(_compare_unit, "a long, b long"))
+    return roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+        stored(new, "region-links"))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -202,7 +261,8 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     body = docs.select(F.col(doc_id).alias("_bw_id"), F.xxhash64(text).alias("_bw_text"), F.col(text).alias("_bw_body"))
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
     members = stored(body.mapInArrow(_describe, f"_bw_id {kind}, _bw_text long, n long, set_id long"), "members")
-    roots = connected(near_copy_links(_candidates(body, members)))
+    # Many copies can share a set, so the few linked sets are sent to them where their size allows.
+    roots = broadcast_bounded(stored(connected(near_copy_links(_candidates(body, members))), "groups"))
     return (members.join(roots, F.col("set_id") == F.col("node"), "left")
             .select("_bw_id", "_bw_text", "n", F.coalesce("root", "set_id").alias("group")))
 
@@ -217,10 +277,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     empty result.
     """
     grouped = _grouped(docs, doc_id, text)
-    smallest = grouped.where("n > 0").groupBy("group").agg(F.min("_bw_id").alias("least"))
-    return (grouped.join(smallest, "group", "left")
+    smallest = stored(grouped.where("n > 0").groupBy("group").agg(
+        F.min("_bw_id").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1").select("group", "least"), "smallest-ids")
+    return (grouped.join(broadcast_bounded(smallest), "group", "left")
             .select(F.col("_bw_id").alias(doc_id), F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("_bw_id")).alias("component_id")))
+                    F.when(F.col("n") > 0, F.coalesce("least", "_bw_id")).otherwise(F.col("_bw_id")).alias("component_id")))
 
 
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,28 +61,22 @@ def _word_counts(words: Column, common: tuple[str, ...]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
-    A window is one number: its hash above, its position in the lower bits
-    (as many as the text needs).  Sorted, equal windows are neighbours.
+    Windows are sorted by their hash, then by position, so equal ones are neighbours.
     """
-    def covered(windows: Column, low: Column) -> Column:
+    def covered(windows: Column) -> Column:
         def same(a: Column, b: Column) -> Column:
-            return F.bitwise_not(low).bitwiseAND(a.bitwiseXOR(b)) == 0
+            return F.coalesce(a["hash"] == b["hash"], F.lit(False))
 
         twice = F.filter(windows, lambda w, k: same(w, F.get(windows, k + 1)) | same(w, F.get(windows, k - 1)))
-        starts = F.sort_array(F.transform(twice, lambda w: w.bitwiseAND(low)))
         return F.aggregate(
-            starts, F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
+            F.sort_array(twice["at"]), F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n")),
             lambda acc, start: F.struct(start.alias("last"),
                                         (acc["n"] + F.least(F.lit(3), start - acc["last"])).alias("n")),
             lambda acc: acc["n"])
 
-    def count(low: Column) -> Column:
-        windows = F.transform(F.slice(words, 1, F.size(words) - 2), lambda w, i: F.bitwise_not(low).bitwiseAND(
-            F.xxhash64(w, words[i + 1], words[i + 2])).bitwiseOR(i.cast("long")))
-        return let(F.sort_array(windows), lambda rows: covered(rows, low))
-
-    bits = F.pow(F.lit(2.0), F.length(F.bin(F.size(words)))).cast("long") - 1
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(bits, count))
+    windows = F.transform(F.slice(words, 1, F.size(words) - 2), lambda w, i: F.struct(
+        F.xxhash64(w, words[i + 1], words[i + 2]).alias("hash"), i.alias("at")))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(F.sort_array(windows), covered))
 
 
 def measure(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:
