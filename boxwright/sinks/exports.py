@@ -1,9 +1,7 @@
 """Dataset exports: CSV, COCO, YOLO, split lists, label maps and reports.
 
-Per-box and per-image output is written by executors (``write_named_files``
-and ``write_ordered_text``).  Only catalog-sized side files (label maps,
-class lists, per-class reports) are rendered on the driver; their size is
-bounded by the number of classes and sets.
+All lines of all files are rendered and written by tasks (``write_named_files``,
+``stage_lines`` and ``assemble``); the driver adds only headers and envelopes.
 """
 
 from __future__ import annotations
@@ -11,24 +9,17 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.sinks.files import write_named_files, write_ordered_text
+from boxwright.sinks.files import (Lines, assemble, check_rel_path, stage_lines, write_named_files,
+                                   write_ordered_text)
 
 CSV_COLUMNS = ["filename", "width", "height", "class", "xmin", "ymin", "xmax", "ymax"]
-# Largest table rendered on the driver: the class catalog times the sets.
-MAX_SIDE_ROWS = 1_000_000
-
-
-def _bounded(df: DataFrame) -> list:
-    rows = df.limit(MAX_SIDE_ROWS + 1).collect()
-    if len(rows) > MAX_SIDE_ROWS:
-        raise ValueError("side table larger than expected for a class-sized report")
-    return rows
 
 
 def _staging(out: str, name: str) -> str:
@@ -36,6 +27,16 @@ def _staging(out: str, name: str) -> str:
     return os.path.join(out, f"_parts-{name}-{uuid.uuid4().hex}")
 
 
+def _per_set(out: str, split_names: Sequence[str], ending: str) -> dict[str, str]:
+    """Output path of every set; set names that would leave the folder are refused."""
+    return {s: os.path.join(out, check_rel_path(s + ending)) for s in split_names}
+
+
+def _csv_line(columns: Sequence[str]):
+    return F.to_csv(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in columns]),
+                    {"escape": '"', "quoteAll": "false"})
+
+
 # --- CSV -------------------------------------------------------------------
 
 def csv_rows(surviving: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -45,13 +46,10 @@ def csv_rows(surviving: DataFrame, assignment: DataFrame) -> DataFrame:
                     "xmin", "ymin", "xmax", "ymax", "pos", "obj_pos"))
 
 
-def write_csv(rows: DataFrame, out: str, split_names: Sequence[str]) -> dict[str, int]:
+def write_csv(rows: DataFrame, out: str, split_names: Sequence[str]) -> None:
     """``<out>/<set>_labels.csv`` per set with the standard header."""
-    line = F.to_csv(F.struct(*CSV_COLUMNS), {"escape": '"', "quoteAll": "false"})
-    files = {s: os.path.join(out, f"{s}_labels.csv") for s in split_names}
-    header = {s: ",".join(CSV_COLUMNS) + "\n" for s in split_names}
-    return write_ordered_text(rows.withColumn("_line", line), "split", "_line", ["pos", "obj_pos"],
-                              _staging(out, "csv"), files, header=header)
+    write_ordered_text(rows.withColumn("_line", _csv_line(CSV_COLUMNS)), "split", "_line", ["pos", "obj_pos"],
+                       _staging(out, "csv"), _per_set(out, split_names, "_labels.csv"), ",".join(CSV_COLUMNS) + "\n")
 
 
 def read_csv_export(spark, out: str, split: str) -> DataFrame:
@@ -73,10 +71,10 @@ def split_list_lines(assignment: DataFrame) -> DataFrame:
     return heads.unionByName(body)
 
 
-def write_split_lists(lines: DataFrame, out: str, split_names: Sequence[str]) -> dict[str, int]:
+def write_split_lists(lines: DataFrame, out: str, split_names: Sequence[str]) -> None:
     """``<out>/<set>_file_list.txt`` per set."""
-    files = {s: os.path.join(out, f"{s}_file_list.txt") for s in split_names}
-    return write_ordered_text(lines, "split", "text", ["line_no"], _staging(out, "lists"), files)
+    write_ordered_text(lines, "split", "text", ["line_no"], _staging(out, "lists"),
+                       _per_set(out, split_names, "_file_list.txt"))
 
 
 # --- label map -----------------------------------------------------------------
@@ -84,26 +82,25 @@ def write_split_lists(lines: DataFrame, out: str, split_names: Sequence[str]) ->
 def write_label_map(categories: DataFrame, mapping: DataFrame, audit: DataFrame, out: str,
                     remapped: bool = False) -> None:
     """``label_map.json`` (1-based final ids), ``label_id_mapping.json`` and the
-    included and excluded class lists (catalog-sized, rendered on the driver)."""
-    os.makedirs(out, exist_ok=True)
-    cats = sorted((r["id"], r["name"]) for r in _bounded(categories.select("id", "name")))
-    with open(os.path.join(out, "label_map.json"), "w", encoding="utf-8") as fh:
-        json.dump({"classes": [{"id": i, "name": n} for i, n in cats]}, fh, indent=4, ensure_ascii=False)
-        fh.write("\n")
-    pairs = sorted((r["old_id"], r["new_id"]) for r in _bounded(mapping))
-    with open(os.path.join(out, "label_id_mapping.json"), "w", encoding="utf-8") as fh:
-        json.dump({"old_id_to_new_id": {str(o): n for o, n in pairs}}, fh, indent=4)
-        fh.write("\n")
-    rows = sorted((r["source_id"], r["original_name"], r["included"]) for r in _bounded(audit))
-    banner = ("###########################################\n"
-              "###     File contains old label IDs     ###\n"
-              "###########################################\n") if remapped else ""
-    for name, flag in (("included_classes.txt", True), ("excluded_classes.txt", False)):
-        with open(os.path.join(out, name), "w", encoding="utf-8") as fh:
-            fh.write(banner)
-            for sid, nm, inc in rows:
-                if bool(inc) == flag:
-                    fh.write(f"{sid}\t: {nm}\n")
+    included and excluded class lists."""
+    pair = F.concat(F.lit('"'), F.col("old_id").cast("string"), F.lit('": '), F.col("new_id").cast("string"))
+    listed = F.concat(F.col("source_id").cast("string"), F.lit("\t: "), F.col("original_name"))
+    classes = categories.select(F.lit("classes").alias("key"), F.col("id").cast("long").alias("at"),
+                                F.concat(F.to_json(F.struct("id", "name")), F.lit(",")).alias("line"))
+    lines = (classes.unionByName(mapping.select(F.lit("ids").alias("key"), F.col("old_id").cast("long").alias("at"),
+                                                F.concat(pair, F.lit(",")).alias("line")))
+             .unionByName(audit.select(F.when(F.col("included"), "included").otherwise("excluded").alias("key"),
+                                       F.col("source_id").cast("long").alias("at"), listed.alias("line"))))
+    staging = _staging(out, "label_map")
+    stage_lines(lines, "key", "line", ["at", "line"], staging)
+    note = "# Class ids below are those from before remapping.\n" if remapped else ""
+    comma = len(",\n")
+    assemble(categories.sparkSession, {os.path.join(out, name): pieces for name, pieces in {
+        "label_map.json": ['{"classes": [\n', Lines(staging, "classes", comma), "\n]}\n"],
+        "label_id_mapping.json": ['{"old_id_to_new_id": {\n', Lines(staging, "ids", comma), "\n}}\n"],
+        "included_classes.txt": [note, Lines(staging, "included")],
+        "excluded_classes.txt": [note, Lines(staging, "excluded")]}.items()})
+    shutil.rmtree(staging)
 
 
 def read_label_map(spark, path: str, id_base: int = 1) -> DataFrame:
@@ -141,20 +138,27 @@ def write_yolo(label_files: DataFrame, paths: DataFrame, class_names: DataFrame,
     if not 1 <= len(split_names) <= 2:
         raise ValueError("a YOLO export takes one or two sets")
     write_named_files(label_files.select("rel_path", "content"), out)
-    lists = {s: os.path.join(out, f"{s}.txt") for s in split_names}
-    write_ordered_text(paths.join(label_files.select("split", "stem", "pos"), ["split", "stem"]),
-                       "split", "list_entry", ["pos", "stem"], _staging(out, "yolo_lists"), lists)
-    names = [r["class_name"] for r in sorted(_bounded(class_names), key=lambda r: r["class_id"])]
-    ids = sorted(r["class_id"] for r in _bounded(class_names))
-    if ids != list(range(1, len(ids) + 1)):
+    names = class_names.select("class_id", "class_name")
+    n, highest, distinct = names.agg(F.count("class_id"), F.max("class_id"), F.count_distinct("class_id")).first()
+    if n != distinct or n != (highest or 0):
         raise ValueError("YOLO export needs dense class ids 1..K; enable compaction")
-    with open(os.path.join(out, f"{name}.names"), "w", encoding="utf-8") as fh:
-        fh.write("\n".join(names))
+    # The names file is one more list; no set can have this key.
+    lines = (paths.join(label_files.select("split", "stem", "pos"), ["split", "stem"])
+             .select(F.concat(F.lit("set "), F.col("split")).alias("key"), F.col("pos").cast("long").alias("at"),
+                     F.col("list_entry").alias("line"))
+             .unionByName(names.select(F.lit("names").alias("key"), F.col("class_id").cast("long").alias("at"),
+                                       F.col("class_name").alias("line"))))
+    staging = _staging(out, "yolo_lists")
+    stage_lines(lines, "key", "line", ["at", "line"], staging)
     sets = f"train = {prefix}/{split_names[0]}.txt\n"
     if len(split_names) == 2:
         sets += f"valid = {prefix}/{split_names[1]}.txt\n"
-    with open(os.path.join(out, f"{name}.data"), "w", encoding="utf-8") as fh:
-        fh.write(f"classes = {len(names)}\n{sets}names = {prefix}/{name}.names\nbackup = backup/{name}")
+    documents = {path: [Lines(staging, f"set {s}")] for s, path in _per_set(out, split_names, ".txt").items()}
+    documents[os.path.join(out, f"{name}.names")] = [Lines(staging, "names", len("\n"))]
+    documents[os.path.join(out, f"{name}.data")] = [
+        f"classes = {n}\n{sets}names = {prefix}/{name}.names\nbackup = backup/{name}"]
+    assemble(label_files.sparkSession, documents)
+    shutil.rmtree(staging)
 
 
 # --- COCO ------------------------------------------------------------------------
@@ -165,52 +169,31 @@ DEFAULT_LICENSES = [{"id": 1, "name": "unspecified", "url": ""}]
 
 
 def write_coco(images: DataFrame, annotations: DataFrame, categories: DataFrame, out: str,
-               split_names: Sequence[str], info: dict | None = None,
-               licenses: list | None = None) -> dict[str, tuple[int, int]]:
-    """``<out>/annotations/instances_<set>.json`` per set.
-
-    Image and annotation records are serialised by executors (``to_json``)
-    and streamed, in id order, into each document between its envelope parts.
-    """
+               split_names: Sequence[str], info: dict | None = None, licenses: list | None = None) -> None:
+    """``<out>/annotations/instances_<set>.json`` per set, records in id order."""
     info = dict(DEFAULT_INFO if info is None else info)
     if info.get("date_created") is None:
         info["date_created"] = _dt.date.today().strftime("%Y/%m/%d")
     licenses = DEFAULT_LICENSES if licenses is None else licenses
-    cats = sorted(((r["id"], r["name"], r["supercategory"]) for r in _bounded(categories)), key=lambda c: c[0])
-    cats_json = json.dumps([{"id": i, "name": n, "supercategory": s} for i, n, s in cats], ensure_ascii=False)
-    img_lines = images.select("split", F.col("id").alias("_id"),
-                              F.to_json(F.struct("license", "file_name", "height", "width", "id")).alias("_line"))
-    ann_lines = annotations.select("split", F.col("id").alias("_id"),
-                                   F.to_json(F.struct("segmentation", "area", "iscrowd", "image_id", "bbox",
-                                                      "category_id", "id")).alias("_line"))
-    folder = os.path.join(out, "annotations")
-    os.makedirs(folder, exist_ok=True)
-    head = "{" + f'"info": {json.dumps(info)}, "licenses": {json.dumps(licenses)}, "images": ['
-    img_files = {s: os.path.join(folder, f"_images_{s}.part") for s in split_names}
-    ann_files = {s: os.path.join(folder, f"_annotations_{s}.part") for s in split_names}
-    n_img = write_ordered_text(img_lines, "split", "_line", ["_id"], _staging(out, "coco_images"), img_files,
-                               separator=",\n", terminate=False)
-    n_ann = write_ordered_text(ann_lines, "split", "_line", ["_id"], _staging(out, "coco_annotations"), ann_files,
-                               separator=",\n", terminate=False)
-    for s in split_names:
-        with open(os.path.join(folder, f"instances_{s}.json"), "w", encoding="utf-8") as doc:
-            doc.write(head)
-            _append(doc, img_files[s])
-            doc.write('], "annotations": [')
-            _append(doc, ann_files[s])
-            doc.write(f'], "categories": {cats_json}' + "}\n")
-        os.remove(img_files[s])
-        os.remove(ann_files[s])
-    return {s: (n_img.get(s, 0), n_ann.get(s, 0)) for s in split_names}
-
-
-def _append(target, path: str, chunk: int = 1 << 20) -> None:
-    with open(path, encoding="utf-8", newline="") as src:
-        while True:
-            block = src.read(chunk)
-            if not block:
-                break
-            target.write(block)
+
+    def records(df: DataFrame, kind, *fields: str) -> DataFrame:
+        return df.select(kind.alias("key"), F.col("id").cast("long").alias("at"),
+                         F.to_json(F.struct(*fields)).alias("line"))
+
+    lines = (records(images, F.concat(F.lit("images "), F.col("split")), "license", "file_name", "height", "width", "id")
+             .unionByName(records(annotations, F.concat(F.lit("annotations "), F.col("split")), "segmentation", "area",
+                                  "iscrowd", "image_id", "bbox", "category_id", "id"))
+             .unionByName(records(categories, F.lit("categories"), "id", "name", "supercategory")))
+    staging = _staging(out, "coco")
+    stage_lines(lines, "key", "line", ["at"], staging, after=",")
+    comma = len(",\n")
+    head = "{" + f'"info": {json.dumps(info)},\n"licenses": {json.dumps(licenses)},\n"images": [\n'
+    files = _per_set(os.path.join(out, "annotations"), [f"instances_{s}" for s in split_names], ".json")
+    assemble(images.sparkSession, {path: [
+        head, Lines(staging, f"images {s}", comma), '\n],\n"annotations": [\n', Lines(staging, f"annotations {s}", comma),
+        '\n],\n"categories": [\n', Lines(staging, "categories", comma), "\n]}\n"]
+        for s, path in zip(split_names, files.values())})
+    shutil.rmtree(staging)
 
 
 def verify_coco(spark, path: str) -> DataFrame:
@@ -226,51 +209,53 @@ def verify_coco(spark, path: str) -> DataFrame:
 
 # --- reports -------------------------------------------------------------------
 
-def _write_csv_rows(path: str, header: Sequence[str], rows: list) -> int:
-    import csv
-    with open(path, "w", encoding="utf-8", newline="") as fh:
-        w = csv.writer(fh)
-        w.writerow(header)
-        for r in rows:
-            w.writerow(["" if v is None else v for v in r])
-    return len(rows)
+GENERAL_HEADER = {"images": "images", "avg_width": "avg. width", "min_width": "min. width", "max_width": "max. width",
+                  "avg_height": "avg. height", "min_height": "min. height", "max_height": "max. height"}
 
 
 def write_reports(out: str, wide: DataFrame, wide_splits: Sequence[str], general: DataFrame,
-                  class_stats: DataFrame, channel_stats: DataFrame | None) -> dict[str, int]:
-    """Report files: class distribution, general and class statistics per set
-    (and ``full``), and image statistics.  All are class- or set-sized."""
-    os.makedirs(out, exist_ok=True)
-    written: dict[str, int] = {}
-    header = ["class id", "class", "#bbox"]
-    cols = ["class_id", "class", "n_total"]
-    for s in wide_splits:
-        header += [f"#bbox in {s}", f"fraction {s} [%]", f"target delta {s} [%]"]
-        cols += [f"n_{s}", f"fraction_{s}", f"delta_{s}"]
-    rows = sorted((tuple(r[c] for c in cols) for r in _bounded(wide.select(*cols))), key=lambda r: r[0])
-    written["class_distribution"] = _write_csv_rows(os.path.join(out, "class_distribution.csv"), header, rows)
-    gen_cols = ["images", "avg_width", "min_width", "max_width", "avg_height", "min_height", "max_height"]
-    gen_head = ["images", "avg. width", "min. width", "max. width", "avg. height", "min. height", "max. height"]
-    for r in _bounded(general):
-        written[f"{r['split']}_general_stats"] = _write_csv_rows(
-            os.path.join(out, f"{r['split']}_general_stats.csv"), gen_head, [tuple(r[c] for c in gen_cols)])
+                  class_stats: DataFrame, channel_stats: DataFrame | None) -> DataFrame:
+    """Write class distribution, general and class statistics per set (and
+    ``full``), and image statistics; returns ``report, rows`` of each file."""
     from boxwright.operators.stats import CLASS_STATS_COLUMNS
-    by_split: dict[str, list] = {}
-    for r in _bounded(class_stats.select("split", *[F.col(f"`{c}`") for c in CLASS_STATS_COLUMNS])):
-        by_split.setdefault(r["split"], []).append(tuple(r[c] for c in CLASS_STATS_COLUMNS))
-    for s, rows in by_split.items():
-        written[f"{s}_class_stats"] = _write_csv_rows(os.path.join(out, f"{s}_class_stats.csv"), CLASS_STATS_COLUMNS,
-                                                      sorted(rows, key=lambda r: r[0]))
-    if channel_stats is not None:
-        stats = {r["channel"]: r for r in _bounded(channel_stats)}
-        if stats:
-            mean = ", ".join(str(stats[c]["mean"]) for c in "rgb")
-            std = ", ".join(str(stats[c]["std"]) for c in "rgb")
-            with open(os.path.join(out, "image_stats.txt"), "w", encoding="utf-8") as fh:
-                fh.write("Image statistics per RGB Channel")
-                fh.write(f"mean = [{mean}]\nstd = [{std}]\n")
-            written["image_stats"] = len(stats)
-    return written
+
+    distribution = {"class_id": "class id", "class": "class", "n_total": "#bbox"}
+    for s in wide_splits:
+        distribution |= {f"n_{s}": f"#bbox in {s}", f"fraction_{s}": f"fraction {s} [%]",
+                         f"delta_{s}": f"target delta {s} [%]"}
+
+    def lines(df: DataFrame, report, at: str, columns: Sequence[str]) -> DataFrame:
+        return df.select(report.alias("report"), F.col(at).cast("long").alias("at"), _csv_line(columns).alias("line"))
+
+    def per_set(name: str):
+        return F.concat(F.col("split"), F.lit(name))
+
+    rows = (lines(wide, F.lit("class_distribution"), "class_id", list(distribution))
+            .unionByName(lines(general, per_set("_general_stats"), "images", list(GENERAL_HEADER)))
+            .unionByName(lines(class_stats, per_set("_class_stats"), "class_id", CLASS_STATS_COLUMNS)))
+    staging = _staging(out, "reports")
+    stage_lines(rows, "report", "line", ["at", "line"], staging)
+    sets = [r[0] for r in class_stats.select("split").distinct().collect()]
+    headers: Mapping[str, Sequence[str]] = {"class_distribution": list(distribution.values())}
+    for s in sets:
+        headers |= {f"{s}_general_stats": list(GENERAL_HEADER.values()), f"{s}_class_stats": CLASS_STATS_COLUMNS}
+    documents = {os.path.join(out, check_rel_path(f"{report}.csv")): [_header(names), Lines(staging, report)]
+                 for report, names in headers.items()}
+    written = {report: 0 for report in headers}
+    written |= dict(wide.sparkSession.read.text(staging).groupBy(F.col("_key").cast("string")).count().collect())
+    stats = {r["channel"]: r for r in channel_stats.collect()} if channel_stats is not None else {}
+    if stats:
+        documents[os.path.join(out, "image_stats.txt")] = ["".join(
+            f"{name} = [{', '.join(str(stats[c][name]) for c in 'rgb')}]\n" for name in ("mean", "std"))]
+        written["image_stats"] = len(stats)
+    assemble(wide.sparkSession, documents)
+    shutil.rmtree(staging)
+    return wide.sparkSession.createDataFrame(sorted(written.items()), "report string, rows long")
+
+
+def _header(names: Sequence[str]) -> str:
+    """A CSV header line; names with commas or quotes are quoted."""
+    return ",".join('"' + n.replace('"', '""') + '"' if set(n) & set(',"\n') else n for n in names) + "\n"
 
 
 # Reference SQL (DuckDB dialect) for the text label map of the default class map.

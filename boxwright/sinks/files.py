@@ -8,11 +8,11 @@ a retried task rewrites the same files.  Relative paths are checked: absolute
 paths and ``..`` segments are refused.  The output folder must be on a file
 system every executor sees.
 
-``write_ordered_text`` produces one text file per key (such as one list per
-set) with lines in a given order.  Spark range-partitions and sorts the
-lines and writes them as part files; the parts of each key are then
-streamed, in partition order, into the final file.  No set is ever gathered
-in memory.
+``stage_lines`` and ``assemble`` produce single documents with lines in a
+given order (such as one list per set).  Tasks sort the lines and write them as
+part files.  The sizes of these files tell where each part belongs in its
+document, and tasks then copy all parts there at the same time.  The driver
+writes only what stands around the lines.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ import os
 import shutil
 import sys
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -63,7 +65,8 @@ class NamedFilesWriter(DataSourceWriter):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        tag = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else uuid.uuid4().hex
+        # Attempt numbers start again when a stage is repeated; this id never comes twice.
+        tag = str(ctx.taskAttemptId()) if ctx else uuid.uuid4().hex
         staging = os.path.join(self.root, "_staging", self.run, tag)
         written = []
         seen = set()
@@ -131,54 +134,98 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+# Most bytes of a part file that one copy task row moves.
+SLICE = 64 << 20
+BUFFER = 1 << 20
+
+
+class Lines(NamedTuple):
+    """All staged lines of one key, as a piece of a document."""
+
+    staging: str
+    key: str
+    # Bytes left off after the last line, such as a final separator.
+    drop_last: int = 0
+
+    def parts(self) -> list[tuple[str, int]]:
+        """Part files in order, with the bytes to take from each."""
+        for folder in os.listdir(_local(self.staging)):
+            if unquote(folder) == f"_key={self.key}":
+                base = os.path.join(_local(self.staging), folder)
+                names = [n for n in os.listdir(base) if n.startswith("part-")]
+                names.sort(key=lambda name: (int(name.split("-")[1]), name))
+                found = [(path, os.path.getsize(path)) for path in (os.path.join(base, n) for n in names)]
+                path, size = found.pop()
+                return [*found, (path, size - self.drop_last)]
+        return []
+
+
+def stage_lines(df: DataFrame, key: str, line: str, order: Sequence[str], staging: str, after: str = "") -> None:
+    """Write lines as ordered part files per key, each followed by ``after`` and a newline.
+
+    ``staging`` must not exist yet.
+    """
+    parts = (df.select(F.col(key).alias("_key"), F.concat(F.col(line), F.lit(after)).alias("_line"), *order)
+             .repartitionByRange("_key", *order).sortWithinPartitions("_key", *order).select("_key", "_line"))
+    parts.write.mode("errorifexists").partitionBy("_key").text(staging)
+
+
+def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            with open(row["source"], "rb") as source, open(row["target"], "r+b") as target:
+                source.seek(row["start"])
+                target.seek(row["at"])
+                left = row["size"]
+                while left:
+                    block = source.read(min(BUFFER, left))
+                    if not block:
+                        raise OSError(f"{row['source']} is shorter than expected")
+                    target.write(block)
+                    left -= len(block)
+        yield pa.record_batch([batch.column("size")], ["size"])
+
+
+def assemble(spark: SparkSession, documents: Mapping[str, Sequence[str | Lines]]) -> None:
+    """Write every document from its pieces: texts, and staged lines.
+
+    Tasks write their parts at their final places in a new file, which takes the
+    document's name once it is complete.  A repeated task writes the same bytes
+    again.  The folder must allow writing at any place of a file.
+    """
+    slices, drafts = [], {}
+    for path, pieces in documents.items():
+        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+        draft = drafts[path] = f"{path}.{uuid.uuid4().hex}"
+        at = 0
+        with open(draft, "wb") as file:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    file.seek(at)
+                    at += file.write(piece.encode("utf-8"))
+                    continue
+                for source, size in piece.parts():
+                    for start in range(0, size, SLICE):
+                        slices.append((source, draft, start, at + start, min(SLICE, size - start)))
+                    at += size
+            file.truncate(at)
+    if slices:
+        rows = spark.createDataFrame(slices, "source string, target string, start long, at long, size long")
+        tasks = min(len(slices), 4 * spark.sparkContext.defaultParallelism)
+        copied = rows.repartition(tasks).mapInArrow(_copy, "size long").agg(F.sum("size")).first()[0]
+        if copied != sum(row[-1] for row in slices):
+            raise OSError("not all parts were copied")
+    for path, draft in drafts.items():
+        os.replace(draft, path)
+
+
 def write_ordered_text(df: DataFrame, key: str, line: str, order: Sequence[str], staging: str,
-                       files: dict[str, str], header: dict[str, str] | None = None,
-                       footer: dict[str, str] | None = None, separator: str = "\n",
-                       terminate: bool = True) -> dict[str, int]:
-    """Write one text file per key value, lines in ``order``.
+                       files: Mapping[str, str], header: str = "") -> None:
+    """Write one text file per key value: ``header``, then its lines in ``order``.
 
     ``files`` maps key values to output paths; keys without lines still get a
-    file (header and footer only).  ``separator`` goes between lines and, with
-    ``terminate``, after the last one.  Returns the number of lines per key.
-    ``staging`` must not exist yet: the parts are written there and the
-    folder is removed once the files are assembled.
+    file.  ``staging`` must not exist yet, and is removed in the end.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parts = (df.select(F.col(key).alias("_key"), F.col(line).alias("_line"), *order)
-             .repartitionByRange(n, "_key", *order)
-             .sortWithinPartitions("_key", *order)
-             .select("_key", "_line"))
-    # The staging folder is new to this run; it is never written over.
-    parts.write.mode("errorifexists").partitionBy("_key").text(staging)
-    counts: dict[str, int] = {}
-    local = _local(staging)
-    found = {}
-    for entry in os.listdir(local):
-        if entry.startswith("_key="):
-            found[unquote(entry[len("_key="):])] = os.path.join(local, entry)
-    sep = separator.encode("utf-8")
-    for value, target in files.items():
-        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-        count = 0
-        with open(target, "wb") as out:
-            if header and value in header:
-                out.write(header[value].encode("utf-8"))
-            folder = found.get(value)
-            if folder:
-                names = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
-                for name in names:
-                    with open(os.path.join(folder, name), "rb") as part:
-                        for text in part:
-                            if text.endswith(b"\n"):
-                                text = text[:-1]
-                            if count and sep:
-                                out.write(sep)
-                            out.write(text)
-                            count += 1
-            if terminate and count:
-                out.write(sep)
-            if footer and value in footer:
-                out.write(footer[value].encode("utf-8"))
-        counts[value] = count
-    shutil.rmtree(local, ignore_errors=True)
-    return counts
+    stage_lines(df, key, line, order, staging)
+    assemble(df.sparkSession, {path: [header, Lines(staging, value)] for value, path in files.items()})
+    shutil.rmtree(_local(staging))
