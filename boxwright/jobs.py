@@ -60,10 +60,14 @@ def voc_boxes(spark: SparkSession, root: str) -> DataFrame:
         "xmin", "ymin", "xmax", "ymax")
 
 
-def corrupt_label_files(spark: SparkSession, root: str) -> DataFrame:
-    """Current annotation files that cannot be parsed, with the reason."""
-    return (_ds(spark, root).annotations.where("corrupt")
-            .select("path", "stem", "reason", "length"))
+def corrupt_label_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current annotation files that cannot be parsed, with the reason.
+
+    The table ``quarantine`` in the output folder also holds their content."""
+    ds = _ds(spark, root)
+    corrupt = ds.annotations.where("corrupt").select("path", "stem", "reason", "length")
+    files = corrupt.join(ds.current.select("path", "modified_at", "content"), "path")
+    return _written(files, _out(spark, "corrupt", out), "quarantine").select(*corrupt.columns)
 
 
 def unverified_annotations(spark: SparkSession, root: str) -> DataFrame:
@@ -357,10 +361,9 @@ def image_channel_moments(spark: SparkSession, root: str) -> DataFrame:
 def assigned_image_moments(ds: Dataset, split=DEFAULT_SPLIT) -> DataFrame:
     """Moments of the images of assigned stems, each image once."""
     from boxwright.operators.pixels import image_channel_moments as moments
-    stems = ds.assignment(split).select("stem").distinct()
-    paths = ds.paired.join(stems, "stem", "left_semi").select(F.col("image_path").alias("path"))
-    files = ds.tables.image_files.join(paths, "path", "left_semi")
-    return moments(files)
+    paths = ds.paired.join(ds.assignment(split), "stem", "left_semi").select(F.col("image_path").alias("path"))
+    # Images are decoded where they are read; only their moments are joined.
+    return moments(ds.tables.image_files).join(paths, "path", "left_semi")
 
 
 def dataset_channel_stats(spark: SparkSession, root: str, std: str = "within") -> DataFrame:
@@ -374,8 +377,7 @@ def dimension_mismatches(spark: SparkSession, root: str) -> DataFrame:
     from boxwright.operators.pixels import dimension_mismatches as mismatches
     from boxwright.operators.pixels import image_headers as headers
     ds = _ds(spark, root)
-    files = ds.tables.image_files.join(ds.paired.select(F.col("image_path").alias("path")), "path", "left_semi")
-    return mismatches(ds.paired, headers(files))
+    return mismatches(ds.paired, headers(ds.tables.image_files))
 
 
 def crop_manifest(spark: SparkSession, root: str, raw_ids=DEFAULT_CROP_RAW_IDS,
@@ -438,6 +440,23 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out or run_folder(spark, name)
 
 
+def _written(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a table that is also the result, and read it back."""
+    df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return df.sparkSession.read.parquet(f"{out}/{name}")
+
+
+def write_reports(spark: SparkSession, root: str, out: str | None = None,
+                  split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Write the distribution, general, class and image statistics reports; returns the rows in each."""
+    from boxwright.dataset import Params
+    from boxwright.plans.prepare import write_statistics
+    ds = _ds(spark, root)
+    params = Params(split=split)
+    return write_statistics(ds, params, _out(spark, "reports", out), ds.assignment(split), ds.resolution(),
+                            ds.split_names(split))
+
+
 def write_csv_export(spark: SparkSession, root: str, out: str | None = None,
                      split: RatioSplit | ListSplit = DEFAULT_SPLIT) -> DataFrame:
     """Write ``<set>_labels.csv`` per set; returns the written rows with their set."""
@@ -481,13 +500,15 @@ def write_yolo_export(spark: SparkSession, root: str, out: str | None = None,
                       prefix: str = "data") -> DataFrame:
     """Write YOLO label files, image lists and side files (compacted class ids)."""
     from boxwright.operators.exports import export_paths as paths
-    from boxwright.sinks.exports import write_yolo, yolo_label_files
+    from boxwright.sinks.exports import write_yolo, write_yolo_rejects, yolo_label_files
     ds = _ds(spark, root)
     cmap = tax.ClassMap(compact=True)
     assignment = ds.assignment(split)
     files = yolo_label_files(assignment, box_ops.yolo_label_lines(ds.surviving(cmap)))
-    write_yolo(files, paths(assignment, prefix, "png"), tax.class_names(ds.resolution(cmap)),
-               _out(spark, "yolo_export", out), ds.split_names(split), name, prefix)
+    folder = _out(spark, "yolo_export", out)
+    write_yolo(files, paths(assignment, prefix, "png"), tax.class_names(ds.resolution(cmap)), folder,
+               ds.split_names(split), name, prefix)
+    write_yolo_rejects(box_ops.yolo_reject_counts(ds.surviving(cmap), assignment), folder)
     return files.select("split", "stem", "rel_path", "content", "n_lines")
 
 
@@ -600,17 +621,17 @@ def ingest_label_files(spark: SparkSession, root: str, table: str | None = None,
 
 # --- validation and search -----------------------------------------------------
 
-def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Every input check over the raw files, as one table of findings."""
+def validate_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every input check over the raw files: writes and returns one table of findings."""
     from boxwright.operators.pixels import dimension_mismatches as mismatches
     from boxwright.operators.pixels import image_headers as headers
     from boxwright.operators.validation import validate
     ds = _ds(spark, root)
     res = ds.resolution()
     unknown = box_ops.unknown_class_boxes(ds.boxes, res)
-    files = ds.tables.image_files.join(ds.paired.select(F.col("image_path").alias("path")), "path", "left_semi")
-    return validate(ds.annotations, ds.boxes, unknown, inv.unmatched_files(ds.inventory),
-                    mismatches(ds.paired, headers(files)), tax.duplicate_class_names(res))
+    return _written(validate(ds.annotations, ds.boxes, unknown, inv.unmatched_files(ds.inventory),
+                             mismatches(ds.paired, headers(ds.tables.image_files)), tax.duplicate_class_names(res)),
+                    _out(spark, "validation", out), "findings")
 
 
 def label_quality_by_session(spark: SparkSession, root: str) -> DataFrame:

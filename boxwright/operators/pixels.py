@@ -18,6 +18,7 @@ import sys
 
 from boxwright.functions import png
 from boxwright.functions.text import drop_extension, last_segment
+from boxwright.operators.common import broadcast_bounded
 from boxwright.worker import ship_by_value
 
 # Rows per Arrow batch for jobs that carry image bytes.
@@ -175,17 +176,22 @@ def _crops(batches):
 def crop_objects(manifest: DataFrame, image_files: DataFrame) -> DataFrame:
     """Cut every manifest box out of its image (corners ordered and clamped).
 
-    Boxes are grouped per stem (one image's boxes), matched to one image file
-    per stem, and each image is decoded once.  Images without a selected box
-    are never read past the join.
+    Boxes are grouped per stem (one image's boxes), matched to one decodable
+    image file per stem, and each image is decoded once.  Boxes go to the image
+    scan where their size allows, so that no image bytes are shuffled.
     """
     limit_image_batches(manifest.sparkSession)
     per_stem = manifest.groupBy("stem").agg(
         F.collect_list(F.struct("rel_path", "xmin", "ymin", "xmax", "ymax")).alias("boxes"))
-    files = image_files.select("path", image_stem().alias("stem"))
-    chosen = files.join(per_stem.select("stem"), "stem", "left_semi").groupBy("stem").agg(F.min("path").alias("path"))
-    with_bytes = (chosen.join(per_stem, "stem")
-                  .join(image_files.select("path", "content"), "path"))
+    named = image_files.select("path", image_stem().alias("stem")).join(per_stem.select("stem"), "stem", "left_semi")
+    files = named.groupBy("stem").agg(F.min("path").alias("path"), F.collect_list("path").alias("paths"))
+    # Only stems with several files need a look at which of them decode.
+    twins = files.where(F.size("paths") > 1).select(F.explode("paths").alias("path"))
+    sound = (image_headers(image_files.join(broadcast_bounded(twins), "path", "left_semi")).where("decodable")
+             .groupBy("stem").agg(F.min("path").alias("path")))
+    chosen = files.where(F.size("paths") == 1).select("stem", "path").unionByName(sound)
+    boxes = broadcast_bounded(chosen.join(per_stem, "stem"))
+    with_bytes = image_files.select("path", "content").join(boxes, "path")
     return with_bytes.select("stem", "content", "boxes").mapInArrow(_crops, CROP_SCHEMA)
 
 

@@ -114,6 +114,9 @@ def _general_measures() -> list[Column]:
     ]
 
 
+GENERAL = ("images", "avg_width", "min_width", "max_width", "avg_height", "min_height", "max_height")
+
+
 def general_stats(surviving: DataFrame) -> DataFrame:
     """Distinct images and box-weighted image size measures, one row."""
     return surviving.agg(*_general_measures())
@@ -122,16 +125,22 @@ def general_stats(surviving: DataFrame) -> DataFrame:
 def stats_by_split(surviving: DataFrame, assignment: DataFrame) -> DataFrame:
     """``general_stats`` per set, plus ``full`` over all sets when there are two or more.
 
+    A set without boxes has 0 images and no measures.
+
     One aggregation with grouping sets (per set, and the grand total) instead
     of a union of separate scans.
     """
     boxes = assigned_boxes(surviving, assignment)
     n_sets = assignment.agg(F.count_distinct("split").alias("_sets"))
     rolled = boxes.rollup("split").agg(*_general_measures(), F.grouping("split").alias("_g"))
-    labelled = with_scalars(rolled, n_sets)
-    return (labelled.where((F.col("_g") == 0) | (F.col("_sets") >= 2))
-            .select(F.when(F.col("_g") == 1, F.lit("full")).otherwise(F.col("split")).alias("split"),
-                    "images", "avg_width", "min_width", "max_width", "avg_height", "min_height", "max_height"))
+    measured = rolled.select(F.when(F.col("_g") == 1, F.lit(None)).otherwise(F.col("split")).alias("of"), "_g", *GENERAL)
+    # The grand total has no set name; a struct key tells it from the sets.
+    sets = assignment.select("split", F.lit(0).cast("tinyint").alias("_g")).distinct()
+    total = n_sets.where("_sets >= 2").select(F.lit("full").alias("split"), F.lit(1).cast("tinyint").alias("_g"))
+    wanted = sets.unionByName(total)
+    same = (wanted["_g"] == measured["_g"]) & ((wanted["_g"] == 1) | (wanted["split"] == measured["of"]))
+    return wanted.join(F.broadcast(measured), same, "left").select(
+        "split", F.coalesce("images", F.lit(0)).cast("long").alias("images"), *GENERAL[1:])
 
 
 def size_buckets(surviving: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +78,18 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
     from boxwright.sinks import exports as ex
     from boxwright.sinks.media import write_tfrecord
 
-    os.makedirs(out, exist_ok=True)
+    if params.export not in ("csv", "coco", "yolo", "tfrecord"):
+        raise ValueError(f"unknown export format {params.export!r}")
+    if params.export == "yolo":
+        # Label lines hold dense class indices.
+        params = replace(params, class_map=replace(params.class_map, compact=True))
     ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)
     res = ds.resolution(params.class_map).cache()
-    dupes = tax.duplicate_class_names(res).limit(20).collect()
+    dupes = tax.duplicate_class_names(res).collect()
     if dupes:
         raise DuplicateClassNames("final class names used by several ids: "
                                   + "; ".join(f"{r['name']!r} {r['class_ids']}" for r in dupes))
+    os.makedirs(out, exist_ok=True)
     _quarantine(ds, res, out)
     assignment = ds.assignment(params.split)
     names = ds.split_names(params.split)
@@ -105,7 +110,8 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
         files = ex.yolo_label_files(assignment, lines)
         ex.write_yolo(files, export_paths(assignment, params.prefix, params.image_ext), tax.class_names(res), out,
                       names, params.dataset_name, params.prefix)
-    elif fmt == "tfrecord":
+        ex.write_yolo_rejects(box_ops.yolo_reject_counts(surviving, assignment), out)
+    else:
         from boxwright.operators.coco import coco_images, detection_examples
         images = coco_images(assignment, ds.paired)
         write_tfrecord(detection_examples(images, surviving, ds.tables.image_files), out)
@@ -113,16 +119,15 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
         text = ex.label_map_pbtxt(cats).first()["content"]
         with open(os.path.join(out, "label_map.pbtxt"), "w", encoding="utf-8") as fh:
             fh.write(text)
-    else:
-        raise ValueError(f"unknown export format {fmt!r}")
     if params.reports:
         write_statistics(ds, params, os.path.join(out, "reports"), assignment, res, names)
     return (surviving.join(assignment.select("stem", "split"), "stem").select(*FINAL_BOX_COLUMNS))
 
 
 def write_statistics(ds: Dataset, params: Params, out: str, assignment: DataFrame, res: DataFrame,
-                     names: list[str], with_images: bool = True) -> dict[str, int]:
-    """Class distribution, general and class statistics per set and ``full``, image statistics."""
+                     names: list[str], with_images: bool = True) -> DataFrame:
+    """Write class distribution, general and class statistics per set and ``full``, and
+    image statistics; returns ``report, rows`` of each file."""
     from boxwright.operators.pixels import dataset_channel_stats, image_channel_moments
     from boxwright.sinks.exports import write_reports
 
@@ -139,14 +144,13 @@ def write_statistics(ds: Dataset, params: Params, out: str, assignment: DataFram
         cstats = cstats.withColumn("split", F.lit(names[0]))
     channels = None
     if with_images:
-        stems = assignment.select("stem").distinct()
-        paths = ds.paired.join(stems, "stem", "left_semi").select(F.col("image_path").alias("path"))
-        moments = image_channel_moments(ds.tables.image_files.join(paths, "path", "left_semi")).cache()
-        channels = dataset_channel_stats(moments)
+        paths = ds.paired.join(assignment, "stem", "left_semi").select(F.col("image_path").alias("path"))
+        # Images are decoded where they are read; only their moments are joined.
+        channels = dataset_channel_stats(image_channel_moments(ds.tables.image_files).join(paths, "path", "left_semi"))
     return write_reports(out, wide, names, general, cstats, channels)
 
 
-def dataset_report(spark: SparkSession, root: str, out: str, params: Params = Params(class_map=DEDUPE_MAP)) -> DataFrame:
+def dataset_report(spark: SparkSession, root: str, out: str, params: Params = Params()) -> DataFrame:
     """Statistics job: writes every report and returns the per-set class profiles."""
     os.makedirs(out, exist_ok=True)
     ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)

@@ -161,6 +161,11 @@ def write_yolo(label_files: DataFrame, paths: DataFrame, class_names: DataFrame,
     shutil.rmtree(staging)
 
 
+def write_yolo_rejects(counts: DataFrame, out: str) -> None:
+    """``<out>/bounds_rejects``: boxes left out of the label files, by set and failing field."""
+    counts.coalesce(1).write.mode("errorifexists").csv(os.path.join(out, "bounds_rejects"), header=True)
+
+
 # --- COCO ------------------------------------------------------------------------
 
 DEFAULT_INFO = {"description": "Object detection dataset", "url": "", "version": "1.0",

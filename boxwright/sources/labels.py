@@ -45,7 +45,9 @@ def current_label_files(label_files: DataFrame) -> DataFrame:
 
 def first_and_current(label_files: DataFrame) -> DataFrame:
     """For paths delivered with two or more distinct times: first and current content."""
-    agg = label_files.groupBy("path").agg(
+    # Most paths have one version; the small columns tell which ones need their content read.
+    times = label_files.groupBy("path").agg(F.min("modified_at").alias("a"), F.max("modified_at").alias("b"))
+    agg = label_files.join(times.where("a < b").select("path"), "path", "left_semi").groupBy("path").agg(
         F.min_by(F.struct("modified_at", "content"), "modified_at").alias("first"),
         F.max_by(F.struct("modified_at", "content"), "modified_at").alias("cur"),
         F.size(F.collect_set("modified_at")).alias("versions"),

@@ -4,9 +4,10 @@ Elements are read by tag name, never by position.  Every leaf is read as text
 with surrounding white space preserved, so that class texts such as ``' 3 '``
 stay visible to validation; numbers are converted afterwards with exact rules.
 
-A file is *corrupt* when its content is empty or blank, is not well-formed XML
-(the reader puts it in ``_corrupt_record``, or text follows the root element),
-or its root element is not ``annotation``.
+A file is *corrupt* when its content is empty or blank, is not well-formed XML,
+or its root element is not ``annotation``.  The reader stops at the end of the
+root element, so every document is read as the content of an element of its
+own: whatever stands beside the root element then shows up.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from boxwright.functions.text import digits_int, signed_int
 
 XML_SCHEMA = (
-    "_verified string, filename string, "
-    "size struct<width:string, height:string>, "
-    "object array<struct<name:string, "
-    "bndbox:struct<xmin:string, ymin:string, xmax:string, ymax:string>>>, "
-    "_corrupt_record string"
+    "annotation array<struct<_verified:string, filename:string, "
+    "size:struct<width:string, height:string>, "
+    "object:array<struct<name:string, "
+    "bndbox:struct<xmin:string, ymin:string, xmax:string, ymax:string>>>>>, "
+    "_VALUE string, _corrupt_record string"
 )
 
 XML_OPTIONS = {
@@ -33,12 +34,20 @@ XML_OPTIONS = {
 # Prolog that may precede the root element: BOM, blanks, declaration,
 # processing instructions, comments and a simple DOCTYPE.
 _PROLOG = r"^\x{FEFF}?(?s:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>)*"
-_ROOT_NAME = _PROLOG + r"<([^\s/>!?]+)"
-_ENDS_WITH_ROOT = r"(?s)(?:</annotation\s*>|<annotation\b[^>]*/>)\s*$"
+# The root element's end, then only blanks, processing instructions and comments.
+_END = (r"(?:</annotation\s*>|<annotation(?:\s[^>]*)?/>)"
+        r"(?:\s|<\?(?:[^?]|\?(?!>))*+\?>|<!--(?:[^-]|-(?!->))*+-->)*\z")
 
 
 def root_name(content: Column) -> Column:
-    return F.regexp_extract(content, _ROOT_NAME, 1)
+    return F.regexp_extract(content, _PROLOG + r"<([^\s/>!?]+)", 1)
+
+
+def _enclosed(content: Column, root: Column) -> Column:
+    """The document inside an outer element; another root element is renamed to ``annotation``."""
+    body = F.regexp_replace(content, _PROLOG, "")
+    tag = F.concat(F.lit(r"(?<=</?)\Q"), root, F.lit(r"\E(?=[\s/>])"))
+    return F.when(root == "annotation", body).otherwise(F.regexp_replace(body, tag, F.lit("annotation")))
 
 
 def parse_annotations(files: DataFrame, content: str = "content") -> DataFrame:
@@ -52,14 +61,14 @@ def parse_annotations(files: DataFrame, content: str = "content") -> DataFrame:
     # The XML is parsed once per row: later expressions read the parsed struct
     # (never call from_xml again), and downstream steps avoid filters that the
     # optimizer would push beneath this projection.
-    staged = files.select(*files.columns, F.from_xml(c, XML_SCHEMA, XML_OPTIONS).alias("_x"))
-    blank = c.isNull() | c.rlike(r"^\s*$")
-    root = root_name(c)
-    malformed = F.col("_x._corrupt_record").isNotNull() | (root == "")
-    reason = (F.when(blank, F.lit("empty"))
-              .when(malformed, F.lit("malformed"))
-              .when(root != "annotation", F.lit("wrong_root"))
-              .when(~c.rlike(_ENDS_WITH_ROOT), F.lit("malformed")))
+    staged = files.select(*files.columns, root_name(c).alias("_root")).withColumn("_body", _enclosed(c, F.col("_root")))
+    document = F.concat(F.lit("<document>"), F.col("_body"), F.lit("</document>"))
+    staged = staged.select("*", F.from_xml(document, XML_SCHEMA, XML_OPTIONS).alias("_d"))
+    alone = (F.size("_d.annotation") == 1) & F.col("_d._VALUE").isNull() & F.col("_body").rlike(_END)
+    reason = (F.when(c.isNull() | c.rlike(r"^\s*$"), F.lit("empty"))
+              .when(F.col("_d._corrupt_record").isNotNull() | ~F.coalesce(alone, F.lit(False)), F.lit("malformed"))
+              .when(F.col("_root") != "annotation", F.lit("wrong_root")))
+    staged = staged.withColumn("_x", F.col("_d.annotation")[0])
     staged = staged.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
     objects = F.transform(
