@@ -33,11 +33,6 @@ from boxwright.sources.voc import explode_boxes
 from boxwright.tables import Tables
 
 
-# Set names are read to the driver (they name output folders); a list split
-# naming more sets than this is refused rather than cut short.
-MAX_SETS = 10_000
-
-
 @dataclass(frozen=True)
 class RatioSplit:
     """Exact-size split by weights over a seeded (or stem-ordered) shuffle."""
@@ -78,7 +73,7 @@ class Dataset:
         self.image_ext = image_ext
         self.persist = persist
         self._work = work
-        self._assignments: dict = {}
+        self.assignments: dict = {}
 
     @property
     def work(self) -> str:
@@ -139,24 +134,20 @@ class Dataset:
     # --- splits -----------------------------------------------------------
     def assignment(self, split: RatioSplit | ListSplit = RatioSplit()) -> DataFrame:
         """``(stem, split, split_pos, pos)`` over paired images (persisted once per split)."""
-        if split not in self._assignments:
+        if split not in self.assignments:
             if isinstance(split, ListSplit):
                 listed = split_list_assignment(self.tables.split_lines)
                 df = split_ops.with_split_order(split_ops.restrict_to_paired(listed, self.paired))
             else:
                 df = split_ops.split_by_ratio(self.paired, split.names, split.weights, split.seed, split.suffix)
-            self._assignments[split] = self._persisted(df, f"assignment-{len(self._assignments)}")
-        return self._assignments[split]
+            self.assignments[split] = self._persisted(df, f"assignment-{len(self.assignments)}")
+        return self.assignments[split]
 
     def split_names(self, split: RatioSplit | ListSplit) -> list[str]:
         """Set names in parameter order (for list splits: the sets present, by name)."""
         if isinstance(split, RatioSplit):
             return split.split_names
-        rows = (self.assignment(split).select("split").distinct().orderBy("split")
-                .limit(MAX_SETS + 1).collect())
-        if len(rows) > MAX_SETS:
-            raise ValueError(f"split lists name more than {MAX_SETS} sets")
-        return [r[0] for r in rows]
+        return [r[0] for r in self.assignment(split).select("split").distinct().orderBy("split").collect()]
 
     def split_weights(self, split: RatioSplit | ListSplit) -> list[float]:
         if isinstance(split, RatioSplit):

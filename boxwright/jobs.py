@@ -12,6 +12,8 @@ threshold; a ``train2018``/``val2018`` split of 90/10 in stem order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ DEFAULT_ID_RULE_SET = "near_identical"
 # Crop dataset defaults: the classes to cut out (raw ids) and the area floor.
 DEFAULT_CROP_RAW_IDS = (0, 1, 2, 3, 4, 5, 6, 7)
 DEFAULT_CROP_MIN_AREA = 1024
+# Deliveries that a refresh takes as already converted when it starts in a new folder.
+REFRESHED_UNTIL = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def _ds(spark: SparkSession, root: str) -> Dataset:
@@ -679,15 +683,11 @@ def balanced_split_export(spark: SparkSession, root: str, out: str | None = None
     return run(spark, root, _out(spark, "balanced_split", out), seeds)
 
 
-def refresh_after_revisions(spark: SparkSession, root: str, out: str | None = None, t1=None, t2=None) -> DataFrame:
+def refresh_after_revisions(spark: SparkSession, root: str, out: str | None = None, t1=REFRESHED_UNTIL,
+                            t2=None) -> DataFrame:
     """Stems whose current annotation changed between two delivery cut-offs, after
-    refreshing the converted box table incrementally.  Without ``t1`` the cut-off
-    is the median delivery time."""
+    bringing the converted dataset up to date incrementally."""
     from boxwright.plans.refresh import refresh
-    if t1 is None:
-        t1 = (_ds(spark, root).tables.label_files
-              .agg(F.percentile_approx(F.unix_micros("modified_at"), 0.5).alias("m"))
-              .select(F.timestamp_micros("m").alias("t")).first()["t"])
     changes, _ = refresh(spark, root, _out(spark, "refresh", out), t1, t2)
     return changes.select("stem", "change")
 
