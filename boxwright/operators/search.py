@@ -1,68 +1,116 @@
 """Search for the most class-balanced seeded split.
 
-All seeds are scored in one plan.  For seed ``s`` the images are ordered by
-``md5('<s>:<stem>'), stem`` and the first ``n1`` positions form the first
-set; only that set is scored, so only the images beyond position ``n1``
-matter.
-
-The (seed, image) pairs are never shuffled.  Each image carries its box
-counts of the eligible classes as one small array, and the image list is
-laid out as cells of (image block, seed chunk): a task derives the pairs of
-its cell, computes their digests and emits only partial aggregates.  Two
-passes run over the cells, each a map plus a partial aggregate:
-
-1. pair counts per (seed, digest prefix), whose running sums locate the
-   prefix bucket holding position ``n1`` of every seed (the edge bucket);
-2. class counts of the pairs beyond the edge bucket, summed per
-   (seed, class), and the pairs inside it, which alone are ranked within
-   their seed to place the set boundary exactly.
-
-The first set's counts follow by subtraction from the class totals.  The
-per-seed edge table has one row per seed; it is broadcast when the seed
-count keeps it small, and joined by a shuffle on the seed otherwise.
+For seed ``s`` the images are ordered by ``md5('<s>:<stem>'), stem`` and the
+first ``n`` form the first set; only that set is scored.
+
+Images are dealt to tasks once.  Every task goes through all seeds by itself.
+Digests are spread evenly, so the ``n``-th one is almost surely found in a narrow
+window around its expected place.  For each seed a task therefore reports
+
+- how many of its images lie before the window,
+- how many boxes of each class lie beyond it, and
+- the few images inside it.
+
+These partial results add up.  Sorting the window of a seed then gives the exact
+border of its first set.  Should a border lie outside its window, the seed is
+scored again with a wider one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.settings import checkpoint_root
+from boxwright.worker import ship_by_value
 
-# Per-seed edge tables (seed, prefix, count) of up to this many seeds are
-# broadcast; a row is under 100 bytes.
-BROADCAST_SEEDS = 100_000
-# Images per block and (seed, image) pairs per task of the pair passes.
-IMAGES_PER_BLOCK = 50_000
-PAIRS_PER_TASK = 2_000_000
-
-RESULT_SCHEMA = "seed bigint, class_id int, score double"
-
-
-def _seed_list(seeds: Sequence[int] | range, chunk: Column, chunk_len: int) -> Column:
-    """The seeds of chunk ``chunk`` (consecutive slices of ``chunk_len`` seeds)."""
-    if isinstance(seeds, range) and seeds.step == 1:
-        first = F.lit(seeds.start).cast("long") + chunk.cast("long") * F.lit(chunk_len)
-        last = F.least(first + F.lit(chunk_len - 1), F.lit(seeds.stop - 1).cast("long"))
-        return F.sequence(first, last)
-    every = F.array(*[F.lit(int(s)).cast("long") for s in seeds])
-    return F.slice(every, chunk.cast("int") * F.lit(chunk_len) + F.lit(1), F.lit(chunk_len))
+ship_by_value(sys.modules[__name__])
 
+# Seeds whose partial results form one row.
+BLOCK = 16
+# Most images that a task holds.
+IMAGES_PER_TASK = 20_000
+# Half the window, in standard deviations of the border's place.
+WINDOW = 6.0
 
-def _all_seeds(seeds: Sequence[int] | range) -> Column:
-    if isinstance(seeds, range) and seeds.step == 1:
-        return F.explode(F.sequence(F.lit(seeds.start).cast("long"), F.lit(seeds.stop - 1).cast("long")))
-    return F.explode(F.array(*[F.lit(int(s)).cast("long") for s in seeds]))
-
-
-def _prefix_digits(n_blocks: int, n_images: int) -> int:
-    """Digest-prefix length balancing the bucket-count table (blocks x 16**d per
-    seed) against the edge bucket that is ranked (images / 16**d per seed)."""
-    cost = {d: n_blocks * 16 ** d + n_images / 16 ** d for d in range(1, 9)}
-    return min(cost, key=lambda d: (cost[d], d))
+RESULT_SCHEMA = "seed bigint, class_id int, score double"
+PARTIAL_SCHEMA = "block int, before binary, beyond binary, seeds binary, digests binary, boxes binary"
+
+
+def _window(n_images: int, n_first: int, width: float) -> tuple[int, int]:
+    """Bounds of the first 64 digest bits between which the border is looked for."""
+    share = n_first / n_images
+    reach = width * (math.sqrt(share * (1 - share) / n_images) + 1 / n_images)
+    return max(0, int((share - reach) * 2**64)), min(2**64 - 1, int((share + reach) * 2**64))
+
+
+def _scan(batches: Iterator[pa.RecordBatch], seeds: Sequence[int], n_classes: int,
+          bounds: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """Partial results of one task's images for every block of seeds."""
+    stems, owners, classes, counts = [], [], [], []
+    for batch in batches:
+        for stem, boxes in zip(batch.column("stem").to_pylist(), batch.column("classes").to_pylist()):
+            for box in boxes or ():
+                owners.append(len(stems))
+                classes.append(box["class"])
+                counts.append(box["n"])
+            stems.append(stem.encode("utf-8"))
+    if not stems:
+        return
+    held = np.zeros((len(stems), n_classes))
+    held[owners, classes] = counts
+    low, high = (np.uint64(b) for b in bounds)
+    for first in range(0, len(seeds), BLOCK):
+        digests = []
+        for seed in seeds[first:first + BLOCK]:
+            start = hashlib.md5(f"{seed}:".encode())
+            for stem in stems:
+                one = start.copy()
+                one.update(stem)
+                digests.append(one.digest())
+        whole = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, len(stems), 16)
+        place = whole[:, :, :8].copy().view(">u8")[:, :, 0].astype(np.uint64)
+        beyond, before = place > high, place < low
+        seed, image = np.nonzero(~(beyond | before))
+        yield pa.record_batch([pa.array([first // BLOCK], pa.int32()), *(pa.array([values.tobytes()], pa.binary()) for values in (
+            before.sum(1, dtype=np.int64), (beyond @ held).astype(np.int64), seed.astype(np.int32), whole[seed, image],
+            held[image].astype(np.int32)))], ["block", "before", "beyond", "seeds", "digests", "boxes"])
+
+
+def _merge(table: pa.Table, seeds: Sequence[int], class_ids: Sequence[int], totals: np.ndarray, n_first: int,
+           target: float) -> pa.Table:
+    """Worst class and its delta for each seed of a block; no class if the border lies outside the window."""
+    def column(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    block = table.column("block")[0].as_py()
+    own = seeds[block * BLOCK:(block + 1) * BLOCK]
+    before = column("before", np.int64).reshape(-1, len(own)).sum(0)
+    later = column("beyond", np.int64).reshape(-1, len(own), len(class_ids)).sum(0)
+    of, digests = column("seeds", np.int32), column("digests", np.uint8).reshape(-1, 16)
+    boxes = column("boxes", np.int32).reshape(-1, len(class_ids))
+    parts = digests.copy().view(">u8").astype(np.uint64)
+    order = np.lexsort((parts[:, 1], parts[:, 0], of))
+    starts = np.searchsorted(of[order], np.arange(len(own) + 1))
+    rows = []
+    for i, seed in enumerate(own):
+        inside, need = order[starts[i]:starts[i + 1]], n_first - int(before[i])
+        if not 0 <= need <= len(inside):
+            rows.append((seed, None, None))
+            continue
+        second = later[i] + boxes[inside[need:]].sum(0, dtype=np.int64)
+        delta = target - (totals - second) / totals * 100.0
+        worst = int(np.argmax(np.abs(delta)))  # the lowest class id of equals
+        rows.append((seed, class_ids[worst], float(delta[worst])))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.float64()))],
+                    ["seed", "class_id", "score"])
 
 
 def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequence[int] | range = range(1, 10000),
@@ -78,123 +126,50 @@ def search_balanced_split(stems: DataFrame, surviving: DataFrame, seeds: Sequenc
     ``|score| < max_delta`` (and ``score >= 0`` with ``non_negative``); the
     smallest magnitude wins, ties to the lowest seed.
     """
-    if not (isinstance(seeds, range) and seeds.step == 1):
+    if not isinstance(seeds, range):
         # A seed listed twice is one trial.
         seeds = list(dict.fromkeys(int(x) for x in seeds))
-    n_seeds = len(seeds)
-    if n_seeds == 0:
+    if not len(seeds):
         raise ValueError("at least one seed is required")
     spark = stems.sparkSession
     checkpoint_root(spark)
     total_w = float(sum(weights))
     target = float(weights[0]) / total_w * 100.0 if normalize else float(weights[0])
 
-    # The image list and per-image class counts are read by several passes.
-    images = stems.select("stem").where(F.col("stem").isNotNull()).distinct().cache()
-    n_images = images.count()
-    if n_images == 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    n_first = n_images - sum(math.floor(n_images * float(w) / total_w) for w in weights[1:])
-
-    per_image = (surviving.join(images, "stem", "left_semi")
-                 .groupBy("stem", "class_id").agg(F.count(F.lit(1)).alias("n"))).cache()
-    totals = per_image.groupBy("class_id").agg(F.sum("n").alias("total"))
-    eligible = totals.where(F.col("total") >= min_boxes)
+    images = stems.select("stem").where(F.col("stem").isNotNull()).distinct()
+    per_image = (images.join(surviving.select("stem", "class_id"), "stem", "left").groupBy("stem", "class_id")
+                 .agg(F.count("class_id").alias("n")).groupBy("stem")
+                 .agg(F.collect_list(F.when(F.col("n") > 0, F.struct("class_id", "n"))).alias("boxes"))).checkpoint()
+    n_images = per_image.count()
     # One row per catalog class at most.
-    eligible_ids = sorted(r["class_id"] for r in eligible.select("class_id").collect())
-    if not eligible_ids:
+    eligible = (per_image.select(F.explode("boxes").alias("b")).groupBy("b.class_id").agg(F.sum("b.n").alias("total"))
+                .where(F.col("total") >= min_boxes).orderBy("class_id").collect())
+    if not n_images or not eligible:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    eligible = F.broadcast(eligible)
-
-    # Cells of (image block, seed chunk), about PAIRS_PER_TASK pairs each and
-    # at least one cell per core.
-    n_blocks = max(1, math.ceil(n_images / IMAGES_PER_BLOCK))
-    n_chunks = max(math.ceil(n_seeds * n_images / n_blocks / PAIRS_PER_TASK),
-                   math.ceil(spark.sparkContext.defaultParallelism / n_blocks))
-    n_chunks = max(1, min(n_seeds, n_chunks))
-    chunk_len = math.ceil(n_seeds / n_chunks)
-    n_chunks = math.ceil(n_seeds / chunk_len)
-    digits = _prefix_digits(n_blocks, n_images)
-
-    # Eligible class counts of one image: bounded by the boxes of one image.
-    classes = (per_image.join(eligible.select("class_id"), "class_id")
-               .groupBy("stem").agg(F.collect_list(F.struct("class_id", "n")).alias("classes")))
-    cells = (images.join(classes, "stem", "left")
-             .withColumn("blk", F.pmod(F.xxhash64("stem"), F.lit(n_blocks)))
-             .select("stem", "classes", "blk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk"))
-             .withColumn("cell", F.col("blk") * F.lit(n_chunks) + F.col("chunk"))
-             .repartitionByRange(n_blocks * n_chunks, "cell"))
-    # Stems and seeds are never null, so the digest is never null either and
-    # the optimizer adds no null filter that would compute it a second time.
-    pairs = (cells.select("stem", "classes", F.explode(_seed_list(seeds, F.col("chunk"), chunk_len)).alias("seed"))
-             .withColumn("key", F.md5(F.concat(F.col("seed").cast("string"), F.lit(":"), F.col("stem"))))
-             .withColumn("b", F.substring("key", 1, digits)))
-
-    def by_seed(per_seed: DataFrame) -> DataFrame:
-        return F.broadcast(per_seed) if n_seeds <= BROADCAST_SEEDS else per_seed
-
-    if n_first <= 0:
-        second_counts = (pairs.select("seed", F.explode("classes").alias("c"))
-                         .groupBy("seed", F.col("c.class_id").alias("class_id"))
-                         .agg(F.sum("c.n").alias("n_second")))
-    else:
-        # Pass 1: the prefix bucket holding position n_first, per seed.
-        counts = pairs.groupBy("seed", "b").agg(F.count(F.lit(1)).alias("c"))
-        before = F.sum("c").over(Window.partitionBy("seed").orderBy("b")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = counts.withColumn("before", F.coalesce(before, F.lit(0)))
-        # One row per seed, written to the checkpoint folder: both readers
-        # below use this one result, and a lost executor never reruns pass 1.
-        edge = by_seed(offsets.where((F.col("before") < n_first) & (F.col("before") + F.col("c") >= n_first))
-                       .select("seed", F.col("b").alias("edge_b"),
-                               (F.lit(n_first) - F.col("before")).alias("need")).checkpoint())
-        # Pass 2: pairs beyond the edge bucket are summed per (seed, class);
-        # pairs inside it pass the same aggregate one by one, keyed by their
-        # digest and stem.  The result (seeds x classes plus the edge pairs)
-        # is checkpointed, and both branches below read it.
-        staged = pairs.join(edge, "seed").where(F.col("b") >= F.col("edge_b"))
-        inside = F.col("b") == F.col("edge_b")
-        # A pair beyond the edge gives one row per eligible class it holds; a
-        # pair inside the edge gives one row carrying its key, stem and class
-        # array (explode_outer of a null array).
-        rows = (staged.select("seed", F.when(inside, F.col("key")).alias("key"),
-                              F.when(inside, F.col("stem")).alias("stem"),
-                              F.when(inside, F.col("classes")).alias("classes"),
-                              F.explode_outer(F.when(~inside, F.col("classes"))).alias("c"))
-                .where(F.col("key").isNotNull() | F.col("c").isNotNull()))
-        # The class array is a grouping key (not an aggregate buffer), so the
-        # aggregate stays a hash aggregate.
-        grouped = (rows.groupBy("seed", F.col("c.class_id").alias("class_id"), "key", "stem", "classes")
-                   .agg(F.sum("c.n").alias("n"))
-                   .checkpoint())
-        beyond = grouped.where(F.col("key").isNull()).select("seed", "class_id", "n")
-        # Rank the edge bucket only; rows after `need` belong to the other sets.
-        rn = F.row_number().over(Window.partitionBy("seed").orderBy("key", "stem"))
-        in_edge = (grouped.where(F.col("key").isNotNull()).join(edge.select("seed", "need"), "seed")
-                   .withColumn("rn", rn).where(F.col("rn") > F.col("need"))
-                   .select("seed", F.explode("classes").alias("c"))
-                   .select("seed", F.col("c.class_id").alias("class_id"), F.col("c.n").alias("n")))
-        second_counts = (beyond.unionByName(in_edge).groupBy("seed", "class_id")
-                         .agg(F.sum("n").alias("n_second")))
-
-    seed_rows = spark.range(1).select(_all_seeds(seeds).alias("seed"))
-    grid = seed_rows.select("seed", F.explode(F.array(*[F.lit(int(c)) for c in eligible_ids])).alias("class_id"))
-    scored = (grid.join(second_counts, ["seed", "class_id"], "left")
-              .join(eligible, "class_id")
-              .select("seed", "class_id", "total",
-                      (F.col("total") - F.coalesce(F.col("n_second"), F.lit(0))).alias("n_first")))
-    delta = F.lit(target) - F.col("n_first") / F.col("total") * 100.0
-    worst = (scored.withColumn("delta", delta)
-             .groupBy("seed")
-             .agg(F.min_by(F.struct("class_id", "delta"),
-                           F.struct((-F.abs(F.col("delta"))).alias("a"), F.col("class_id").alias("b"))).alias("w")))
-    score = F.round(F.col("w.delta"), 2)
-    accepted = worst.select("seed", F.col("w.class_id").alias("class_id"), score.alias("score"))
-    accepted = accepted.where(F.abs(F.col("score")) < max_delta)
+    n_first = n_images - sum(math.floor(n_images * float(w) / total_w) for w in weights[1:])
+    class_ids, totals = [r["class_id"] for r in eligible], np.array([r["total"] for r in eligible])
+    known = F.array(*[F.lit(c) for c in class_ids])
+    numbered = F.filter(F.transform("boxes", lambda b: F.struct(
+        (F.array_position(known, b["class_id"]).cast("int") - 1).alias("class"), b["n"].alias("n"))),
+        lambda b: b["class"] >= 0)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n_images // IMAGES_PER_TASK))
+    dealt = per_image.select("stem", numbered.alias("classes")).repartition(tasks, "stem").checkpoint()
+
+    def scored(trial: Sequence[int], width: float) -> DataFrame:
+        bounds = _window(n_images, n_first, width)
+        partial = dealt.mapInArrow(lambda batches: _scan(batches, trial, len(class_ids), bounds), PARTIAL_SCHEMA)
+        return partial.groupBy("block").applyInArrow(
+            lambda table: _merge(table, trial, class_ids, totals, n_first, target), RESULT_SCHEMA).checkpoint()
+
+    width, rows = WINDOW, scored(seeds, WINDOW)
+    results = rows
+    while missed := [r[0] for r in rows.where("class_id is null").select("seed").collect()]:
+        width *= 8
+        rows = scored(missed, width)
+        results = results.unionByName(rows)
+    accepted = results.where("class_id is not null").withColumn("score", F.round("score", 2)).where(
+        F.abs("score") < max_delta)
     if non_negative:
         accepted = accepted.where(F.col("score") >= 0)
-    best = accepted.agg(F.min_by(F.struct("seed", "class_id", "score"),
-                                 F.struct(F.abs(F.col("score")).alias("a"), F.col("seed").alias("b"))).alias("w"),
-                        F.count(F.lit(1)).alias("_n"))
-    return best.where(F.col("_n") > 0).select(F.col("w.seed").alias("seed"), F.col("w.class_id").alias("class_id"),
-                                              F.col("w.score").alias("score"))
+    best = accepted.agg(F.min_by(F.struct("seed", "class_id", "score"), F.struct(F.abs("score"), "seed")).alias("w"))
+    return best.where("w is not null").select("w.seed", "w.class_id", "w.score")

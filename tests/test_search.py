@@ -59,15 +59,14 @@ def _brute_force(stems, boxes, seeds, weights, min_boxes, max_delta, non_negativ
     return best
 
 
-def test_search_equals_brute_force_over_many_cells(spark, monkeypatch):
+def test_search_equals_brute_force_over_many_tasks(spark, monkeypatch):
     import random
 
     from boxwright.operators import search
 
-    # Tiny blocks and tasks, so the pairs are spread over many cells and the
-    # digest prefix grows beyond one digit.
-    monkeypatch.setattr(search, "IMAGES_PER_BLOCK", 9)
-    monkeypatch.setattr(search, "PAIRS_PER_TASK", 40)
+    # Many tasks, and a window so narrow that many borders lie outside it.
+    monkeypatch.setattr(search, "IMAGES_PER_TASK", 5)
+    monkeypatch.setattr(search, "WINDOW", 0.3)
     rnd = random.Random(7)
     # Made-up image names, with non-ASCII, a leading underscore and a long one.
     stems = [f"img_{i:03d}" for i in range(60)] + ["_lead", "ünïcode", "z" * 200, "Ab", "ab"]
