@@ -16,6 +16,8 @@ import zlib
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Lines whose filters are undone together.
+BAND = 512
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 # Adam7 passes: (x start, y start, x step, y step).
 _ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
@@ -110,41 +112,59 @@ def _unfilter(raw: np.ndarray, rows: int, stride: int, bpp: int) -> np.ndarray:
             v = v.reshape(v.shape[0], -1, bpp)
             out[sub] = np.cumsum(v, axis=1, dtype=np.uint8).reshape(v.shape[0], -1)[:, :stride]
         return out
+    if kinds.max(initial=0) > 4:
+        raise PngError("bad filter type")
+    if kinds.max(initial=0) > 2:
+        return _unfilter_diagonally(out, kinds, bpp)
     prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(rows):
-        line = out[y]
-        kind = kinds[y]
+    for line, kind in zip(out, kinds):
         if kind == 1:
             pad = (-stride) % bpp
             v = np.concatenate([line, np.zeros(pad, np.uint8)]).reshape(-1, bpp)
             line[:] = np.cumsum(v, axis=0, dtype=np.uint8).reshape(-1)[:stride]
         elif kind == 2:
             line += prev
-        elif kind == 3:
-            up = prev.astype(np.int32)
-            cur = line.astype(np.int32)
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + up[i]) >> 1)) & 0xFF
-            line[:] = cur.astype(np.uint8)
-        elif kind == 4:
-            up = prev.astype(np.int32)
-            cur = line.astype(np.int32)
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = up[i]
-                c = up[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
-            line[:] = cur.astype(np.uint8)
-        elif kind != 0:
-            raise PngError("bad filter type")
         prev = line
     return out
 
 
+def _unfilter_diagonally(lines: np.ndarray, kinds: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo all filters, a diagonal at a time.
+
+    A pixel needs its left, upper and upper left neighbours.  These lie on the
+    two diagonals before its own, so all pixels of a diagonal are done at once.
+    Pixel ``x`` of line ``y`` is kept at ``[x + y + 2, y + 1]``, where diagonals
+    are rows.  Images are worked on in bands to bound memory.
+    """
+    rows, stride = lines.shape
+    width = -(-stride // bpp)
+    out = np.zeros((rows + 1, width * bpp), np.uint8)
+    out[1:, :stride] = lines
+    pixels = out.reshape(rows + 1, width, bpp)
+    for top in range(0, rows, BAND):
+        size = min(BAND, rows - top)
+        skewed = np.zeros((width + size + 2, size + 1, bpp), np.int16)
+        for y in range(size + 1):
+            skewed[y + 1:y + 1 + width, y] = pixels[top + y]
+        kind = kinds[top:top + size, None]
+        takes = [kind == k for k in range(5)]
+        for d in range(2, width + size + 1):
+            first, last = max(0, d - 1 - width), min(size, d - 1)
+            left, up = skewed[d - 1, first + 1:last + 1], skewed[d - 1, first:last]
+            corner = skewed[d - 2, first:last]
+            # Distances of left + up - corner from the three neighbours.
+            a, b = up - corner, left - corner
+            c = np.abs(a + b)
+            a, b = np.abs(a), np.abs(b)
+            paeth = np.where((a <= b) & (a <= c), left, np.where(b <= c, up, corner))
+            one, two, three, four = (take[first:last] for take in takes[1:])
+            skewed[d, first + 1:last + 1] += one * left + two * up + three * ((left + up) >> 1) + four * paeth
+            skewed[d, first + 1:last + 1] &= 0xFF
+        for y in range(1, size + 1):
+            pixels[top + y] = skewed[y + 1:y + 1 + width, y]
+    return out[1:, :stride]
+
+
 def _samples(info: dict, rows: np.ndarray, width: int) -> np.ndarray:
     """Unfiltered scanlines to an array (rows, width, stored channels) of sample values."""
     depth, ch = info["depth"], _CHANNELS[info["color"]]

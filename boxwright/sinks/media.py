@@ -6,6 +6,7 @@ import os
 import struct
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,6 @@ def export_images(plan: DataFrame, image_files: DataFrame, out: str, target_ext:
 # --- crops -------------------------------------------------------------------------
 
 def _encode_crops(batches):
-    import numpy as np
     for batch in batches:
         rels, contents = [], []
         for rel, w, h, px in zip(batch.column("rel_path").to_pylist(), batch.column("crop_width").to_pylist(),
@@ -112,25 +112,63 @@ def write_crops(crops: DataFrame, folders: list[str], out: str) -> None:
 
 # --- TFRecord ----------------------------------------------------------------------
 
-def _crc32c_table():
-    table = []
-    for i in range(256):
-        c = i
-        for _ in range(8):
-            c = (c >> 1) ^ 0x82F63B78 if c & 1 else c >> 1
-        table.append(c)
+CRC_POLYNOMIAL = 0x82F63B78
+# Bytes that each lane of a checksum goes through.
+LANE = 512
+
+
+def _crc32c_table() -> np.ndarray:
+    """Remainders of all single bytes."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(CRC_POLYNOMIAL), table >> 1)
     return table
 
 
 _CRC_TABLE = _crc32c_table()
 
 
+def _mapped(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values times a bit matrix, given as the images of the 32 bits."""
+    out = np.zeros_like(values)
+    for bit, image in enumerate(matrix):
+        out ^= np.where((values >> np.uint32(bit)) & 1, image, np.uint32(0))
+    return out
+
+
+_zeros: dict[int, np.ndarray] = {}
+
+
+def _past_zeros(size: int) -> np.ndarray:
+    """Bit matrix that takes a checksum past ``size`` zero bytes."""
+    if size not in _zeros:
+        bits = np.uint32(1) << np.arange(32, dtype=np.uint32)
+        if size < 2:
+            found = _CRC_TABLE[bits & 0xFF] ^ (bits >> 8) if size else bits
+        else:
+            half = _past_zeros(size // 2)
+            found = _mapped(_past_zeros(size % 2), _mapped(half, half))
+        if len(_zeros) > 4096:
+            _zeros.clear()
+        _zeros[size] = found
+    return _zeros[size]
+
+
 def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    t = _CRC_TABLE
-    for b in data:
-        crc = t[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc ^ 0xFFFFFFFF
+    """CRC-32C: all lanes of the data at once, then joined pairwise."""
+    lanes = 1 << max(0, (len(data) - 1) // LANE).bit_length()
+    size = -(-len(data) // lanes)
+    # Zeros in front do not change a checksum that starts from zero.
+    padded = np.zeros(lanes * size, np.uint8)
+    padded[lanes * size - len(data):] = np.frombuffer(data, np.uint8)
+    crc = np.zeros(lanes, np.uint32)
+    for column in np.ascontiguousarray(padded.reshape(lanes, size).T):
+        crc = _CRC_TABLE[(crc ^ column) & 0xFF] ^ (crc >> 8)
+    while len(crc) > 1:
+        crc = _mapped(_past_zeros(size), crc[::2]) ^ crc[1::2]
+        size *= 2
+    start = _mapped(_past_zeros(len(data)), np.array([0xFFFFFFFF], np.uint32))
+    return int(crc[0] ^ start[0]) ^ 0xFFFFFFFF
 
 
 def _masked(crc: int) -> int:

@@ -1,3 +1,5 @@
+import time
+
 import os
 
 import numpy as np
@@ -5,6 +7,7 @@ import pytest
 
 from boxwright import jobs
 from boxwright.functions import png
+from boxwright.sinks.media import crc32c
 from boxwright.operators import pixels
 from helpers import T0, png_bytes, write_tables
 
@@ -86,3 +89,36 @@ def test_crops_are_clamped(spark, scratch):
 def test_dimension_mismatches_on_data(spark, small):
     rows = jobs.dimension_mismatches(spark, small).collect()
     assert all((r["declared_width"], r["declared_height"]) != (r["image_width"], r["image_height"]) for r in rows)
+
+
+def test_all_filters_of_a_large_image():
+    draw = np.random.default_rng(2)
+    small = draw.integers(0, 256, (37, 23, 4), dtype=np.uint8)
+    assert (png.decode(png_bytes(small, filters=[4, 3, 0, 2, 1, 4, 4]))[0] == small[..., :3]).all()
+    band, png.BAND = png.BAND, 8
+    try:
+        assert (png.decode(png_bytes(small, filters=[3, 4, 1]))[0] == small[..., :3]).all()
+    finally:
+        png.BAND = band
+    lines = draw.integers(0, 256, (1080, 1 + 1920 * 3), dtype=np.uint8)
+    lines[:, 0] = 4
+    start = time.process_time()
+    png._unfilter(lines.reshape(-1), 1080, 1920 * 3, 3)
+    assert time.process_time() - start < 2  # a loop over single bytes takes over ten seconds
+
+
+def test_checksum_of_any_length():
+    def plain(data):
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc ^= byte
+            for _ in range(8):
+                crc = (crc >> 1) ^ (0x82F63B78 if crc & 1 else 0)
+        return crc ^ 0xFFFFFFFF
+
+    assert crc32c(b"123456789") == 0xE3069283
+    data = np.random.default_rng(3).bytes(5000)
+    assert all(crc32c(data[:n]) == plain(data[:n]) for n in (0, 1, 2, 511, 512, 513, 1025, 5000))
+    start = time.process_time()
+    crc32c(bytes(2 << 20))
+    assert time.process_time() - start < 0.5
