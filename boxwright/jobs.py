@@ -707,3 +707,57 @@ def class_stats(spark: SparkSession, root: str, split: RatioSplit | ListSplit =
     if len(names) >= 2:
         return stat_ops.class_stats(boxes, ds.resolution(), names)
     return stat_ops.class_stats(boxes, ds.resolution()).withColumn("split", F.lit(names[0]))
+
+
+# --- choosing and improving training data ---------------------------------------------
+
+def class_confusions(spark: SparkSession, root: str) -> DataFrame:
+    """Which classes annotators confuse, by class changes between versions of re-delivered files."""
+    from boxwright.operators.revisions import class_confusions as confusions
+    from boxwright.settings import checkpoint_root
+    checkpoint_root(spark)
+    tables = _ds(spark, root).tables
+    return confusions(tables.label_files, tables.class_catalog)
+
+
+def anchor_boxes(spark: SparkSession, root: str, k: int = 9, side: int = 416) -> DataFrame:
+    """Anchor sizes for a detector's configuration, from the converted training boxes."""
+    from boxwright.functions.geometry import with_yolo_coordinates
+    from boxwright.operators.anchors import anchor_boxes as anchors
+    from boxwright.plans.prepare import Conversion, final_boxes
+    from boxwright.settings import checkpoint_root
+    checkpoint_root(spark)
+    params = Conversion()
+    boxes = final_boxes(_ds(spark, root), params).where(F.col("split") == params.split.split_names[0])
+    inside = box_ops.with_bounds_check(boxes).where(F.col("reject_field").isNull())
+    return anchors(inside.select("w", "h"), k, side)
+
+
+def cross_validation_export(spark: SparkSession, root: str, out: str | None = None, k: int = 5) -> DataFrame:
+    """Export training and validation sets for every fold of whole capture sessions."""
+    from boxwright.plans.variants import cross_validation_export as run
+    return run(spark, root, _out(spark, "cross_validation", out), k)
+
+
+def extend_split_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Grow published split lists by the images that no list names."""
+    from boxwright.plans.variants import extend_split_lists as run
+    return run(spark, root, _out(spark, "extended_lists", out))
+
+
+def repeat_rare_images(spark: SparkSession, root: str, out: str | None = None, share: float = 0.01) -> DataFrame:
+    """List training images with rare classes several times."""
+    from boxwright.plans.variants import repeat_rare_images as run
+    return run(spark, root, _out(spark, "repeated_images", out), share)
+
+
+def drop_double_boxes(spark: SparkSession, root: str, out: str | None = None, limit: float = 0.9) -> DataFrame:
+    """Drop boxes that mark the same object twice and export the cleaned dataset."""
+    from boxwright.plans.variants import drop_double_boxes as run
+    return run(spark, root, _out(spark, "double_boxes", out), limit)
+
+
+def compare_remaps(spark: SparkSession, root: str) -> DataFrame:
+    """What every remap rule set would keep, drop and leave rare."""
+    from boxwright.plans.variants import compare_remaps as run
+    return run(spark, root, _out(spark, "remaps", None))

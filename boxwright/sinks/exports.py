@@ -27,7 +27,7 @@ def _staging(out: str, name: str) -> str:
     return os.path.join(out, f"_parts-{name}-{uuid.uuid4().hex}")
 
 
-def _per_set(out: str, split_names: Sequence[str], ending: str) -> dict[str, str]:
+def paths_per_set(out: str, split_names: Sequence[str], ending: str) -> dict[str, str]:
     """Output path of every set; set names that would leave the folder are refused."""
     return {s: os.path.join(out, check_rel_path(s + ending)) for s in split_names}
 
@@ -49,7 +49,7 @@ def csv_rows(surviving: DataFrame, assignment: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, out: str, split_names: Sequence[str]) -> None:
     """``<out>/<set>_labels.csv`` per set with the standard header."""
     write_ordered_text(rows.withColumn("_line", _csv_line(CSV_COLUMNS)), "split", "_line", ["pos", "obj_pos"],
-                       _staging(out, "csv"), _per_set(out, split_names, "_labels.csv"), ",".join(CSV_COLUMNS) + "\n")
+                       _staging(out, "csv"), paths_per_set(out, split_names, "_labels.csv"), ",".join(CSV_COLUMNS) + "\n")
 
 
 def read_csv_export(spark, out: str, split: str) -> DataFrame:
@@ -74,7 +74,7 @@ def split_list_lines(assignment: DataFrame) -> DataFrame:
 def write_split_lists(lines: DataFrame, out: str, split_names: Sequence[str]) -> None:
     """``<out>/<set>_file_list.txt`` per set."""
     write_ordered_text(lines, "split", "text", ["line_no"], _staging(out, "lists"),
-                       _per_set(out, split_names, "_file_list.txt"))
+                       paths_per_set(out, split_names, "_file_list.txt"))
 
 
 # --- label map -----------------------------------------------------------------
@@ -153,7 +153,7 @@ def write_yolo(label_files: DataFrame, paths: DataFrame, class_names: DataFrame,
     sets = f"train = {prefix}/{split_names[0]}.txt\n"
     if len(split_names) == 2:
         sets += f"valid = {prefix}/{split_names[1]}.txt\n"
-    documents = {path: [Lines(staging, f"set {s}")] for s, path in _per_set(out, split_names, ".txt").items()}
+    documents = {path: [Lines(staging, f"set {s}")] for s, path in paths_per_set(out, split_names, ".txt").items()}
     documents[os.path.join(out, f"{name}.names")] = [Lines(staging, "names", len("\n"))]
     documents[os.path.join(out, f"{name}.data")] = [
         f"classes = {n}\n{sets}names = {prefix}/{name}.names\nbackup = backup/{name}"]
@@ -193,7 +193,7 @@ def write_coco(images: DataFrame, annotations: DataFrame, categories: DataFrame,
     stage_lines(lines, "key", "line", ["at"], staging, after=",")
     comma = len(",\n")
     head = "{" + f'"info": {json.dumps(info)},\n"licenses": {json.dumps(licenses)},\n"images": [\n'
-    files = _per_set(os.path.join(out, "annotations"), [f"instances_{s}" for s in split_names], ".json")
+    files = paths_per_set(os.path.join(out, "annotations"), [f"instances_{s}" for s in split_names], ".json")
     assemble(images.sparkSession, {path: [
         head, Lines(staging, f"images {s}", comma), '\n],\n"annotations": [\n', Lines(staging, f"annotations {s}", comma),
         '\n],\n"categories": [\n', Lines(staging, "categories", comma), "\n]}\n"]
