@@ -62,6 +62,7 @@ def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
     Windows are sorted by their hash, then by position, so equal ones are neighbours.
+    Most texts repeat no window, which is cheaper to find out.
     """
     def covered(windows: Column) -> Column:
         def same(a: Column, b: Column) -> Column:
@@ -74,9 +75,13 @@ def _repeated_words(words: Column) -> Column:
                                         (acc["n"] + F.least(F.lit(3), start - acc["last"])).alias("n")),
             lambda acc: acc["n"])
 
-    windows = F.transform(F.slice(words, 1, F.size(words) - 2), lambda w, i: F.struct(
-        F.xxhash64(w, words[i + 1], words[i + 2]).alias("hash"), i.alias("at")))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(F.sort_array(windows), covered))
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
+            let(F.sort_array(windows), covered))
+
+    hashes = F.transform(F.slice(words, 1, F.size(words) - 2), lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(hashes, count))
 
 
 def measure(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:
