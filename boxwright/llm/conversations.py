@@ -121,17 +121,27 @@ def _edits(turns: tuple[str, ...], after: tuple[int, ...], state: int, last: boo
     return found
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` in its conversation and the conversation's length ``n``.
+def _sorted_turns(turns: DataFrame) -> DataFrame:
+    """All turns in order, with a ``row`` number that rises through all tasks.
 
-    Turns are sorted over all tasks, whichever conversation they belong to.  A conversation may
-    end in another task than it started in; its parts are then counted on.
+    Turns are sorted over all tasks, whichever conversation they belong to.
+    What the texts tell is taken here, so that later steps need not carry them.
     """
     order = ["key", "turn", "role", F.substring("text", 1, 64), F.md5("text"), F.col("_bw_row")]
-    rows = stored(turns.withColumn("_bw_row", F.monotonically_increasing_id()).repartitionByRange(*order)
+    blank = F.col("text").isNull() | ~F.col("text").rlike(r"\S")
+    return stored(turns.withColumn("_bw_row", F.monotonically_increasing_id()).repartitionByRange(*order)
                   .sortWithinPartitions(*order).select(
-                      "key", "turn", "role", "text", F.spark_partition_id().alias("part"),
+                      "key", "turn", "role", "text", F.md5("text").alias("digest"), blank.alias("blank"),
+                      (~F.col("text").rlike(r"[.!?]\s*\z")).alias("cut"), F.spark_partition_id().alias("part"),
                       F.monotonically_increasing_id().alias("row")), "turns")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation and the conversation's length ``n``.
+
+    A conversation may end in another task than it started in; its parts are
+    then counted on.
+    """
     parts = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size"), F.min("row").alias("first"))
     whole = Window.partitionBy("key")  # one row per task at most
     before = F.sum("size").over(whole.orderBy("part")) - F.col("size")
@@ -141,11 +151,9 @@ def _numbered(turns: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame) -> DataFrame:
     """Add the first ``fault`` of each turn, or null."""
-    first = rows.groupBy("key", "role", F.md5("text")).agg(F.min("row").alias("row")).select("row", F.lit(True).alias("new"))
-    cut = ~F.col("text").rlike(r"[.!?]\s*\z")
-    fault = (F.when(F.col("text").isNull() | ~F.col("text").rlike(r"\S"), "blank")
-             .when(F.col("new").isNull(), "duplicate").when(cut, "truncated"))
-    return rows.join(first, "row", "left").withColumn("fault", fault).drop("new", "row")
+    first = rows.groupBy("key", "role", "digest").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("new"))
+    fault = F.when(F.col("blank"), "blank").when(F.col("new").isNull(), "duplicate").when(F.col("cut"), "truncated")
+    return rows.join(first, "row", "left").withColumn("fault", fault).drop("new", "digest", "blank", "cut")
 
 
 def _planned(rows: DataFrame) -> DataFrame:
@@ -216,12 +224,14 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     # A struct around the id compares null ids as equal.
     rows = turns.select(F.struct(F.col(f"`{conv_id}`").alias("id")).alias("key"),
                         *[F.col(f"`{name}`").alias(alias) for name, alias in columns])
-    rows = stored(_judged(_numbered(rows)), "judged-turns")
+    texts = _sorted_turns(rows)
+    rows = stored(_judged(_numbered(texts.drop("text"))), "judged-turns")
     plan = _planned(rows)
     own = F.when(F.col("edit") != INSERT, F.col("place"))
     joined = plan.withColumn("own", own).join(
-        rows.select(F.col("key").alias("of"), F.col("place").alias("own_place"), "turn", "role", "text", "fault"),
+        rows.select(F.col("key").alias("of"), F.col("place").alias("own_place"), "turn", "role", "fault", "row"),
         (F.col("key") == F.col("of")) & (F.col("own") == F.col("own_place")), "left")
+    joined = joined.join(texts.select("row", "text"), "row", "left")
     new_role = F.when(F.col("edit") == KEEP, F.col("role")).otherwise(F.col("gives"))
     return joined.select(F.col("key.id").alias(conv_id), "place", "step", "turn", "role", "text", "fault", "edit",
                          new_role.alias("new_role"))
