@@ -11,7 +11,7 @@ import json
 import os
 import shutil
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -240,14 +240,17 @@ def write_reports(out: str, wide: DataFrame, wide_splits: Sequence[str], general
             .unionByName(lines(class_stats, per_set("_class_stats"), "class_id", CLASS_STATS_COLUMNS)))
     staging = _staging(out, "reports")
     stage_lines(rows, "report", "line", ["at", "line"], staging)
-    sets = [r[0] for r in class_stats.select("split").distinct().collect()]
-    headers: Mapping[str, Sequence[str]] = {"class_distribution": list(distribution.values())}
-    for s in sets:
-        headers |= {f"{s}_general_stats": list(GENERAL_HEADER.values()), f"{s}_class_stats": CLASS_STATS_COLUMNS}
-    documents = {os.path.join(out, check_rel_path(f"{report}.csv")): [_header(names), Lines(staging, report)]
-                 for report, names in headers.items()}
-    written = {report: 0 for report in headers}
-    written |= dict(wide.sparkSession.read.text(staging).groupBy(F.col("_key").cast("string")).count().collect())
+    # The staged lines tell which reports there are, so nothing is computed again.
+    written = {"class_distribution": 0} | dict(
+        wide.sparkSession.read.text(staging).groupBy(F.col("_key").cast("string")).count().collect())
+
+    def header(report: str) -> Sequence[str]:
+        if report == "class_distribution":
+            return list(distribution.values())
+        return list(GENERAL_HEADER.values()) if report.endswith("_general_stats") else CLASS_STATS_COLUMNS
+
+    documents = {os.path.join(out, check_rel_path(f"{report}.csv")): [_header(header(report)), Lines(staging, report)]
+                 for report in written}
     stats = {r["channel"]: r for r in channel_stats.collect()} if channel_stats is not None else {}
     if stats:
         documents[os.path.join(out, "image_stats.txt")] = ["".join(
