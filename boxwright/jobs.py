@@ -761,3 +761,22 @@ def compare_remaps(spark: SparkSession, root: str) -> DataFrame:
     """What every remap rule set would keep, drop and leave rare."""
     from boxwright.plans.variants import compare_remaps as run
     return run(spark, root, _out(spark, "remaps", None))
+
+
+def export_reports_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the boxes read back from CSV, COCO and YOLO exports with the conversion's."""
+    from boxwright.plans.variants import export_reports_roundtrip as run
+    return run(spark, root, _out(spark, "roundtrip", out))
+
+
+def deduplicate_frames(spark: SparkSession, root: str, out: str | None = None, most: int = 3) -> DataFrame:
+    """Drop near-identical camera frames before the split and convert what is left."""
+    from boxwright.plans.variants import deduplicate_frames as run
+    return run(spark, root, _out(spark, "distinct_frames", out), most)
+
+
+def tile_dataset(spark: SparkSession, root: str, out: str | None = None, side: int = 128, step: int = 96,
+                 share: float = 0.5) -> DataFrame:
+    """Cut images into overlapping tiles with their boxes, for training at full resolution."""
+    from boxwright.plans.variants import tile_dataset as run
+    return run(spark, root, _out(spark, "tiles", out), side, step, share)

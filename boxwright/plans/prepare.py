@@ -40,6 +40,7 @@ def persisted_dataset(spark: SparkSession, root: str, work: str, image_ext: str
 # Class map of the whole jobs: the catalog ships one name under two ids, and a
 # conversion refuses duplicate final names, so the default merges them.
 DEDUPE_MAP = tax.ClassMap(remap=("id", "dedupe"))
+FORMATS = ("csv", "coco", "yolo", "tfrecord")
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,18 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
     map, the chosen export and (optionally) the statistics reports; stops
     when two final classes share a name.  Returns the final box table.
     """
+    return convert(persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext), out, params)
+
+
+def convert(ds: Dataset, out: str, params: Conversion) -> DataFrame:
+    """The conversion of ``prepare_dataset`` for a dataset that is already open."""
     from boxwright.sinks import exports as ex
-    from boxwright.sinks.media import write_tfrecord
 
-    if params.export not in ("csv", "coco", "yolo", "tfrecord"):
+    if params.export not in FORMATS:
         raise ValueError(f"unknown export format {params.export!r}")
     if params.export == "yolo":
         # Label lines hold dense class indices.
         params = replace(params, class_map=replace(params.class_map, compact=True))
-    ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)
     res = ds.resolution(params.class_map).cache()
     dupes = tax.duplicate_class_names(res).collect()
     if dupes:
@@ -94,34 +98,38 @@ def prepare_dataset(spark: SparkSession, root: str, out: str, params: Conversion
     assignment = ds.assignment(params.split)
     names = ds.split_names(params.split)
     ex.write_split_lists(ex.split_list_lines(assignment), out, names)
-    cats = tax.coco_categories(res)
-    ex.write_label_map(cats, tax.class_id_mapping(res), tax.class_audit(res), out,
+    ex.write_label_map(tax.coco_categories(res), tax.class_id_mapping(res), tax.class_audit(res), out,
                        remapped=params.class_map.remap is not None)
     surviving = ds.surviving(params.class_map, params.threshold)
-    fmt = params.export
-    if fmt == "csv":
+    write_export(surviving, assignment, ds.paired, ds.tables.image_files, res, names, out, params)
+    if params.reports:
+        write_statistics(ds, params, os.path.join(out, "reports"), assignment, res, names)
+    return (surviving.join(assignment.select("stem", "split"), "stem").select(*FINAL_BOX_COLUMNS))
+
+
+def write_export(surviving: DataFrame, assignment: DataFrame, paired: DataFrame, image_files: DataFrame,
+                 res: DataFrame, names: list[str], out: str, params: Conversion) -> None:
+    """Write the boxes of assigned images in the format ``params.export``."""
+    from boxwright.operators.coco import coco_annotations, coco_images, detection_examples
+    from boxwright.sinks import exports as ex
+    from boxwright.sinks.media import write_tfrecord
+
+    cats = tax.coco_categories(res)
+    if params.export in ("csv", "tfrecord"):
         ex.write_csv(ex.csv_rows(surviving, assignment), out, names)
-    elif fmt == "coco":
-        from boxwright.operators.coco import coco_annotations, coco_images
-        images = coco_images(assignment, ds.paired)
+    if params.export == "coco":
+        images = coco_images(assignment, paired)
         ex.write_coco(images, coco_annotations(surviving, images), cats, out, names, params.info or None)
-    elif fmt == "yolo":
-        lines = box_ops.yolo_label_lines(surviving)
-        files = ex.yolo_label_files(assignment, lines)
+    elif params.export == "yolo":
+        files = ex.yolo_label_files(assignment, box_ops.yolo_label_lines(surviving))
         ex.write_yolo(files, export_paths(assignment, params.prefix, params.image_ext), tax.class_names(res), out,
                       names, params.dataset_name, params.prefix)
         ex.write_yolo_rejects(box_ops.yolo_reject_counts(surviving, assignment), out)
-    else:
-        from boxwright.operators.coco import coco_images, detection_examples
-        images = coco_images(assignment, ds.paired)
-        write_tfrecord(detection_examples(images, surviving, ds.tables.image_files), out)
-        ex.write_csv(ex.csv_rows(surviving, assignment), out, names)
+    elif params.export == "tfrecord":
+        write_tfrecord(detection_examples(coco_images(assignment, paired), surviving, image_files), out)
         text = ex.label_map_pbtxt(cats).first()["content"]
         with open(os.path.join(out, "label_map.pbtxt"), "w", encoding="utf-8") as fh:
             fh.write(text)
-    if params.reports:
-        write_statistics(ds, params, os.path.join(out, "reports"), assignment, res, names)
-    return (surviving.join(assignment.select("stem", "split"), "stem").select(*FINAL_BOX_COLUMNS))
 
 
 def write_statistics(ds: Dataset, params: Params, out: str, assignment: DataFrame, res: DataFrame,

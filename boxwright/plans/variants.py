@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.dataset import Dataset
-from boxwright.operators import doubles, rebalance
+from boxwright.operators import doubles, frames, rebalance
 from boxwright.operators import stats as stat_ops
 from boxwright.operators import taxonomy as tax
 from boxwright.operators.common import with_scalars
+from boxwright.operators.pixels import crop_objects, image_headers
 from boxwright.operators.splits import shuffle_images
-from boxwright.plans.prepare import Conversion, final_boxes, persisted_dataset
+from boxwright.operators.tiles import tile_boxes
+from boxwright.plans.prepare import Conversion, convert, final_boxes, persisted_dataset, write_export
+from boxwright.settings import checkpoint_root
 from boxwright.sinks import exports as ex
+from boxwright.sinks import readback
 from boxwright.sinks.files import write_ordered_text
+from boxwright.sinks.media import write_crops
 from boxwright.sources.split_lists import split_list_assignment
 from boxwright.sources.voc import valid_boxes
 
@@ -157,3 +163,84 @@ def compare_remaps(spark: SparkSession, root: str, work: str, rare: int = 100) -
             "boxes", "dropped", "unknown", "empty", "rare")
         results = row if results is None else results.unionByName(row)
     return results
+
+
+def export_reports_roundtrip(spark: SparkSession, root: str, out: str, params: Conversion = Conversion()) -> DataFrame:
+    """Export one conversion as CSV, COCO and YOLO, and count each box's copies in the files of all three.
+
+    One row per distinct box of the conversion or of any export.  Boxes outside
+    their declared image size are missing from YOLO files, as that format wants.
+    """
+    params = replace(params, class_map=replace(params.class_map, compact=True))
+    ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)
+    names, paired = ds.split_names(params.split), ds.paired
+    surviving = _stored(ds.surviving(params.class_map, params.threshold), out, "surviving")
+    for kind in ("csv", "coco", "yolo"):
+        write_export(surviving, ds.assignment(params.split), paired, ds.tables.image_files, ds.resolution(params.class_map),
+                     names, os.path.join(out, kind), replace(params, export=kind))
+    tables = {"n_boxes": surviving.join(ds.assignment(params.split).select("stem", "split"), "stem"),
+              "n_csv": readback.csv_boxes(spark, os.path.join(out, "csv"), names),
+              "n_coco": readback.coco_boxes(spark, os.path.join(out, "coco"), names),
+              "n_yolo": readback.yolo_boxes(spark, os.path.join(out, "yolo"), names, paired)}
+    rows = None
+    for source, table in tables.items():
+        counted = table.select(*readback.BOX, *[F.lit(int(n == source)).cast("long").alias(n) for n in tables])
+        rows = counted if rows is None else rows.unionByName(counted)
+    return rows.groupBy(*readback.BOX).agg(*[F.sum(n).alias(n) for n in tables])
+
+
+def deduplicate_frames(spark: SparkSession, root: str, out: str, most: int = 3,
+                       params: Conversion = Conversion()) -> DataFrame:
+    """Drop near-identical images and convert the rest; returns ``stem, fingerprint, kept, kept_stem``.
+
+    Images that do not decode cannot be compared and are left out.  ``dropped``
+    lists each dropped image with the one kept instead.
+    """
+    checkpoint_root(spark)
+    ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)
+    images = _stored(frames.image_fingerprints(ds.paired, ds.tables.image_files), out, "fingerprints")
+    chosen = _stored(frames.choose_frames(images, most), out, "frames")
+    chosen.where(~F.col("kept")).select("stem", "kept_stem").write.parquet(os.path.join(out, "dropped"))
+    ds.paired = ds.paired.join(chosen.where("kept").select("stem"), "stem", "left_semi")
+    convert(ds, out, params)
+    return chosen
+
+
+def tile_dataset(spark: SparkSession, root: str, out: str, side: int = 128, step: int = 96, share: float = 0.5,
+                 params: Conversion = Conversion()) -> DataFrame:
+    """Cut images into overlapping tiles and export them with their boxes.
+
+    Tiles with a box are written as ``<set>/<stem>_<x>_<y>.png``.  Returns the
+    boxes by tile; a box can be in several.
+    """
+    if params.export not in ("csv", "coco", "yolo"):
+        raise ValueError("tiles are exported as csv, coco or yolo")
+    checkpoint_root(spark)
+    ds = persisted_dataset(spark, root, os.path.join(out, "_work"), params.image_ext)
+    if params.export == "yolo":
+        params = replace(params, class_map=replace(params.class_map, compact=True))
+    names, files = ds.split_names(params.split), ds.tables.image_files
+    paths = ds.paired.select("stem", F.col("image_path").alias("path"))
+    sizes = image_headers(files).where("decodable").select(
+        "path", F.col("width").alias("image_width"), F.col("height").alias("image_height")).join(paths, "path").drop("path")
+    boxes = final_boxes(ds, params).join(sizes, "stem")
+    tiles = _stored(tile_boxes(boxes, side, step, share), out, "tiles")
+    name = F.concat_ws("_", "stem", "tile_x", "tile_y")
+    cut = tiles.select("split", "stem", "tile_x", "tile_y", "tile_width", "tile_height").distinct().select(
+        F.concat(F.col("split"), F.lit("/"), name, F.lit(".png")).alias("rel_path"), "stem", F.col("tile_x").alias("xmin"),
+        F.col("tile_y").alias("ymin"), (F.col("tile_x") + F.col("tile_width")).alias("xmax"),
+        (F.col("tile_y") + F.col("tile_height")).alias("ymax"))
+    write_crops(crop_objects(cut, files.join(paths.select("path"), "path", "left_semi")).checkpoint(), names, out)
+    # Each tile is an image of its own from here on, in the place of its image.
+    surviving = tiles.withColumns({"width": F.col("tile_width"), "height": F.col("tile_height"),
+                                   "filename": F.concat(name, F.lit(".png")), "stem": name}).withColumn("path", F.col("filename"))
+    order = ds.assignment(params.split).select("stem", "split", "split_pos", "pos")
+    images = tiles.select("stem", "split", "tile_x", "tile_y", "tile_width", "tile_height").distinct().join(
+        order, ["stem", "split"]).withColumn("stem", name)
+    images = _stored(images, out, "tile_images")
+    places = images.select("stem", "split", "split_pos", "pos")
+    listed = images.select("stem", F.concat("stem", F.lit(".png")).alias("image_path"), F.col("tile_width").alias("width"),
+                           F.col("tile_height").alias("height")).distinct()
+    # An image in several sets has the same tiles in each.
+    write_export(surviving.drop("split").dropDuplicates(["stem", "obj_pos"]), places, listed, files, ds.resolution(params.class_map), names, out, params)
+    return tiles.select("split", "stem", "tile_x", "tile_y", "obj_pos", "class_id", "xmin", "ymin", "xmax", "ymax")
