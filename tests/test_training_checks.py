@@ -12,6 +12,7 @@ from boxwright import jobs
 from boxwright.functions import png
 from boxwright.operators.evaluation import average_precision
 from boxwright.operators.frames import choose_frames, fingerprint
+from boxwright.operators.suspects import box_looks, suspect_labels
 from boxwright.operators.tiles import tile_boxes
 
 BOX = "stem string, class_id int, obj_pos int, xmin int, ymin int, xmax int, ymax int"
@@ -177,3 +178,23 @@ def test_copies_are_not_converted(spark, street, scratch):
     assert sorted(listed) == sorted(s for s, r in rows.items() if r.kept)
     dropped = spark.read.parquet(f"{out}/dropped").collect()
     assert [(r.stem, r.kept_stem) for r in dropped] == [(s, r.kept_stem) for s, r in rows.items() if not r.kept]
+
+
+def test_swapped_labels_are_suspect(spark, tmp_path):
+    draw = np.random.default_rng(8)
+    tones = {1: (200, 40, 40), 2: (40, 200, 40), 3: (40, 40, 200)}
+    images, boxes = [], []
+    for i in range(20):
+        rgb = np.zeros((30, 90, 3), np.uint8)
+        for pos, c in enumerate(tones):
+            rgb[:, 30 * pos:30 * pos + 30] = np.clip(draw.normal(tones[c], 25), 0, 255)
+            # One label is wrong, and one box lies outside the image.
+            boxes.append((f"i{i}", 3 if (i, c) == (4, 1) else c, pos, 30 * pos, 0, 30 * pos + 30, 30))
+        data = png_bytes(rgb, filters=[1])
+        images.append((f"images/session=s1/i{i}.png", "s1", T0, len(data), data))
+    boxes += [("i0", 1, 9, 500, 500, 600, 600), ("i0", 4, 10, 0, 0, 1, 1)]
+    root = write_tables(spark, str(tmp_path), image_files=images)
+    looks = box_looks(spark.createDataFrame(boxes, BOX), spark.read.parquet(f"{root}/image_files.parquet"))
+    assert looks.count() == 61
+    assert [tuple(r)[:4] for r in suspect_labels(looks).collect()] == [("i4", 0, 3, 1)]
+    assert suspect_labels(looks.where("false")).isEmpty()
