@@ -9,7 +9,7 @@ weight counts once the template's key phrase stands where it has to.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from boxwright.worker import provide_package
 # Names that count wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Label: key phrase, and the notice that contains it (opening sentences of the public licence texts).
+# Files with a whole licence contain its opening sentence too.
 TEMPLATES = {
     "mit": ("free of charge to any person",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -79,18 +80,20 @@ class Posting(NamedTuple):
 class Index:
     """Postings of the rarest words, given each template word's IDF."""
 
-    def __init__(self, idf: dict[str, float]) -> None:
+    def __init__(self, idf: dict[str, float], templates: Mapping[str, tuple[str, str]] = TEMPLATES) -> None:
         self.postings: dict[int, list[Posting]] = {}
         self.keys = {}
-        for label, (key, body) in TEMPLATES.items():
+        for label, (phrase, body) in templates.items():
             words = _words(body)
+            found = _places(_hashes(words), _hashes(_words(phrase)))
+            if not len(found) or not _words(phrase):
+                raise ValueError(f"the notice of {label!r} does not contain its key phrase")
             rare = sorted(set(words), key=lambda w: (-idf[w], w))[:RARE_WORDS]
             total = sum(idf[w] for w in rare)
             places = {w: words.index(w) for w in rare}
             for word, name in zip(rare, _hashes(rare).tolist()):
                 self.postings.setdefault(name, []).append(Posting(label, places[word], idf[word] / total))
-            key = _hashes(_words(key))
-            self.keys[label] = key, int(_places(_hashes(words), key)[0])
+            self.keys[label] = _hashes(_words(phrase)), int(found[0])
         self.names = np.sort(np.array(list(self.postings), np.uint64))
 
     def matches(self, words: np.ndarray, at: np.ndarray) -> dict[str, float]:
@@ -113,9 +116,10 @@ def _members(hashes: np.ndarray, names: np.ndarray) -> np.ndarray:
     return names[np.minimum(np.searchsorted(names, hashes), len(names) - 1)] == hashes
 
 
-def word_idf(docs: DataFrame, text: str = "text") -> dict[str, float]:
+def word_idf(docs: DataFrame, text: str = "text",
+             templates: Mapping[str, tuple[str, str]] = TEMPLATES) -> dict[str, float]:
     """IDF of every template word over all documents."""
-    vocabulary = sorted({w for _, body in TEMPLATES.values() for w in _words(body)})
+    vocabulary = sorted({w for _, body in templates.values() for w in _words(body)})
     names = _hashes(vocabulary)
     order = np.argsort(names)
 
@@ -136,16 +140,18 @@ def word_idf(docs: DataFrame, text: str = "text") -> dict[str, float]:
     return {w: float(np.log((total + 1) / (docs_with.get(i, 0) + 0.5))) for i, w in enumerate(vocabulary)}
 
 
-def scan_licences(docs: DataFrame, text: str = "text", out: str = "licences") -> DataFrame:
+def scan_licences(docs: DataFrame, text: str = "text", out: str = "licences",
+                  templates: Mapping[str, tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Add ``out``: struct ``n_words, n_named, first_word, last_word, named, labels, score``.
 
     ``named`` are labels whose name stands in the text (``n_named`` places, the
     first and last given by word number).  ``labels`` adds those whose notice
-    was found.  Null and empty texts have no words and no labels; repeated rows
+    was found; ``templates`` gives a key phrase and a notice of any length for each
+    label.  Null and empty texts have no words and no labels; repeated rows
     get the same ones.  An empty table gives an empty result.
     """
     provide_package(docs.sparkSession)
-    index = Index(word_idf(docs, text))
+    index = Index(word_idf(docs, text, templates), templates)
     phrases = [(label, _hashes(_words(phrase))) for phrase, label in PHRASES.items()]
     names, lists = ("n_words", "n_named", "first_word", "last_word"), ("named", "labels")
 
