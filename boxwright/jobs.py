@@ -784,10 +784,12 @@ def tile_dataset(spark: SparkSession, root: str, out: str | None = None, side: i
 
 def suspect_labels(spark: SparkSession, root: str, least: int = 10, ratio: float = 0.5) -> DataFrame:
     """Boxes whose pixels fit another class better than their own, as a review list."""
+    from boxwright.operators.common import broadcast_bounded
     from boxwright.operators.suspects import box_looks, suspect_labels as suspects
     from boxwright.plans.prepare import Conversion, final_boxes
     from boxwright.settings import checkpoint_root
     checkpoint_root(spark)
     ds = _ds(spark, root)
-    files = ds.tables.image_files.join(ds.paired.select(F.col("image_path").alias("path")), "path", "left_semi")
+    paths = broadcast_bounded(ds.paired.select(F.col("image_path").alias("path")))
+    files = ds.tables.image_files.join(paths, "path", "left_semi")
     return suspects(box_looks(final_boxes(ds, Conversion()), files).checkpoint(), least, ratio)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions import png
-from boxwright.operators.common import broadcast_bounded
 from boxwright.operators.pixels import limit_image_batches, spread
 from boxwright.worker import ship_by_value
 
@@ -41,21 +40,19 @@ def fingerprint(rgb: np.ndarray) -> str:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stems, prints = [], []
-        for stem, data in zip(batch.column("stem").to_pylist(), batch.column("content")):
-            decoded = png.try_decode(data.as_py() or b"")
-            if decoded is not None:
-                stems.append(stem)
-                prints.append(fingerprint(decoded[0]))
-        yield pa.record_batch([pa.array(stems, pa.string()), pa.array(prints, pa.string())], ["stem", "fingerprint"])
+        decoded = (png.try_decode(data.as_py() or b"") for data in batch.column("content"))
+        prints = [None if image is None else fingerprint(image[0]) for image in decoded]
+        yield pa.record_batch([batch.column("path"), pa.array(prints, pa.string())], ["image_path", "fingerprint"])
 
 
 def image_fingerprints(paired: DataFrame, image_files: DataFrame) -> DataFrame:
-    """``stem, fingerprint`` of every paired image that decodes."""
+    """``stem, fingerprint`` of every paired image that decodes.
+
+    Images are decoded where they are read; only their fingerprints are joined.
+    """
     limit_image_batches(paired.sparkSession)
-    stems = broadcast_bounded(paired.select("stem", F.col("image_path").alias("path")))
-    return spread(image_files.select("path", "content").join(stems, "path").select("stem", "content")).mapInArrow(
-        _fingerprints, "stem string, fingerprint string")
+    prints = spread(image_files.select("path", "content")).mapInArrow(_fingerprints, "image_path string, fingerprint string")
+    return prints.where("fingerprint is not null").join(paired, "image_path").select("stem", "fingerprint")
 
 
 def alike_pairs(prints: DataFrame, most: int = 3) -> DataFrame:
