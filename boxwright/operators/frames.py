@@ -70,7 +70,8 @@ def alike_pairs(prints: DataFrame, most: int = 3) -> DataFrame:
     bits = F.conv("fingerprint", 2, -10).cast("long")
     rows = prints.select("fingerprint", bits.alias("n"), F.explode(keys).alias("key"))
     left, right = (rows.select("key", F.col("fingerprint").alias(name), F.col("n").alias(f"n_{name}")) for name in "ab")
-    near = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("n_a").bitwiseXOR(F.col("n_b"))) <= most))
+    # Each fingerprint became many rows, which size estimates do not know: unhinted, one side could be broadcast.
+    near = left.join(right.hint("merge"), "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("n_a").bitwiseXOR(F.col("n_b"))) <= most))
     pairs = near.select("a", "b").distinct()
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 

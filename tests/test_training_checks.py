@@ -11,7 +11,8 @@ from helpers import T0, label_rows, png_bytes, voc, write_tables
 from boxwright import jobs
 from boxwright.functions import png
 from boxwright.operators.evaluation import average_precision
-from boxwright.operators.frames import choose_frames, fingerprint
+from boxwright.operators.frames import alike_pairs, choose_frames, fingerprint
+from boxwright.operators.pixels import crop_objects
 from boxwright.operators.suspects import box_looks, suspect_labels
 from boxwright.operators.tiles import tile_boxes
 
@@ -99,6 +100,13 @@ def test_fingerprint_compares_cell_means():
         assert fingerprint(rgb) == "".join("01"[mean(r, c) > mean(r, c + 1)] for r in range(8) for c in range(8))
 
 
+def test_pieces_of_fingerprints_are_not_broadcast(spark):
+    # A table of known, small size, as a stored one is.
+    prints = spark.range(1000).selectExpr("lpad(bin(xxhash64(id)), 64, '0') as fingerprint")
+    plan = alike_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_alike_frames_leave_one(spark):
     draw = random.Random(7)
     prints = []
