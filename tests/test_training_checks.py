@@ -58,6 +58,13 @@ def test_average_precision(spark):
     assert {r.ap for r in same} == {1.0}
 
 
+def test_later_precisions_take_one_pass(spark):
+    boxes = spark.createDataFrame([("i", 1, 0, 0, 0, 5, 5)], BOX)
+    plan = average_precision(boxes, boxes.selectExpr("*", "1.0D as score"))._jdf.queryExecution().executedPlan().toString()
+    # Spark goes through such a frame again for every row.
+    assert "row_number" in plan and "unboundedfollowing" not in plan.lower()
+
+
 def test_boxes_by_tile(spark):
     draw = random.Random(5)
     rows = []
