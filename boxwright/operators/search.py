@@ -18,7 +18,6 @@ scored again with a wider one.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import sys
 from collections.abc import Iterator, Sequence
@@ -28,20 +27,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.functions import digests
 from boxwright.settings import checkpoint_root
 from boxwright.worker import ship_by_value
 
-ship_by_value(sys.modules[__name__])
+ship_by_value(digests, sys.modules[__name__])
 
 # Seeds whose partial results form one row.
 BLOCK = 16
 # Most images that a task holds.
 IMAGES_PER_TASK = 20_000
+# Digests made at once: their arrays fit into a processor's cache.
+AT_ONCE = 16_384
 # Half the window, in standard deviations of the border's place.
 WINDOW = 6.0
 
 RESULT_SCHEMA = "seed bigint, class_id int, score double"
-PARTIAL_SCHEMA = "block int, before binary, beyond binary, seeds binary, digests binary, boxes binary"
+PARTIAL_SCHEMA = ("block int, before binary, beyond binary, seeds binary, digests binary, sizes binary, "
+                  "classes binary, counts binary")
 
 
 def _window(n_images: int, n_first: int, width: float) -> tuple[int, int]:
@@ -51,6 +54,18 @@ def _window(n_images: int, n_first: int, width: float) -> tuple[int, int]:
     return max(0, int((share - reach) * 2**64)), min(2**64 - 1, int((share + reach) * 2**64))
 
 
+def _digests(hashed: digests.PrefixedDigests, seeds: Sequence[int]) -> np.ndarray:
+    """Digests of all stems under each seed, as four words: ``(4, seed, stem)``."""
+    prefixes = [f"{seed}:".encode() for seed in seeds]
+    whole = np.empty((4, len(seeds), len(hashed.texts)), np.uint32)
+    step = max(1, AT_ONCE // len(hashed.texts))
+    for size in {len(prefix) for prefix in prefixes}:
+        same = [i for i, prefix in enumerate(prefixes) if len(prefix) == size]
+        for chosen in (same[at:at + step] for at in range(0, len(same), step)):
+            whole[:, chosen] = hashed.of([prefixes[i] for i in chosen])
+    return whole
+
+
 def _scan(batches: Iterator[pa.RecordBatch], seeds: Sequence[int], n_classes: int,
           bounds: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Partial results of one task's images for every block of seeds."""
@@ -64,24 +79,26 @@ def _scan(batches: Iterator[pa.RecordBatch], seeds: Sequence[int], n_classes: in
             stems.append(stem.encode("utf-8"))
     if not stems:
         return
-    held = np.zeros((len(stems), n_classes))
-    held[owners, classes] = counts
+    owners, classes, counts = np.array(owners, np.int64), np.array(classes, np.int32), np.array(counts, np.int32)
+    # Entries of an image in the lists of classes and counts.
+    sizes = np.bincount(owners, minlength=len(stems))
+    starts = np.cumsum(sizes) - sizes
     low, high = (np.uint64(b) for b in bounds)
+    hashed = digests.PrefixedDigests(stems)
     for first in range(0, len(seeds), BLOCK):
-        digests = []
-        for seed in seeds[first:first + BLOCK]:
-            start = hashlib.md5(f"{seed}:".encode())
-            for stem in stems:
-                one = start.copy()
-                one.update(stem)
-                digests.append(one.digest())
-        whole = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, len(stems), 16)
-        place = whole[:, :, :8].copy().view(">u8")[:, :, 0].astype(np.uint64)
+        whole = _digests(hashed, seeds[first:first + BLOCK])
+        place = whole[0].byteswap().astype(np.uint64) << np.uint64(32) | whole[1].byteswap()
         beyond, before = place > high, place < low
         seed, image = np.nonzero(~(beyond | before))
+        # Counted without a matrix product, whose threads would fight over the cores with other tasks.
+        late_seed, late = np.nonzero(beyond[:, owners])
+        later = np.bincount(late_seed * n_classes + classes[late], counts[late], len(beyond) * n_classes)
+        size = sizes[image]
+        entries = np.repeat(starts[image] - np.cumsum(size) + size, size) + np.arange(size.sum())
         yield pa.record_batch([pa.array([first // BLOCK], pa.int32()), *(pa.array([values.tobytes()], pa.binary()) for values in (
-            before.sum(1, dtype=np.int64), (beyond @ held).astype(np.int64), seed.astype(np.int32), whole[seed, image],
-            held[image].astype(np.int32)))], ["block", "before", "beyond", "seeds", "digests", "boxes"])
+            before.sum(1, dtype=np.int64), later.astype(np.int64), seed.astype(np.int32),
+            whole[:, seed, image].T.astype("<u4"), size.astype(np.int32), classes[entries], counts[entries]))],
+            ["block", "before", "beyond", "seeds", "digests", "sizes", "classes", "counts"])
 
 
 def _merge(table: pa.Table, seeds: Sequence[int], class_ids: Sequence[int], totals: np.ndarray, n_first: int,
@@ -94,19 +111,21 @@ def _merge(table: pa.Table, seeds: Sequence[int], class_ids: Sequence[int], tota
     own = seeds[block * BLOCK:(block + 1) * BLOCK]
     before = column("before", np.int64).reshape(-1, len(own)).sum(0)
     later = column("beyond", np.int64).reshape(-1, len(own), len(class_ids)).sum(0)
-    of, digests = column("seeds", np.int32), column("digests", np.uint8).reshape(-1, 16)
-    boxes = column("boxes", np.int32).reshape(-1, len(class_ids))
-    parts = digests.copy().view(">u8").astype(np.uint64)
+    of, parts = column("seeds", np.int32), column("digests", ">u8").reshape(-1, 2).astype(np.uint64)
     order = np.lexsort((parts[:, 1], parts[:, 0], of))
-    starts = np.searchsorted(of[order], np.arange(len(own) + 1))
+    inside, need = np.bincount(of, minlength=len(own)), n_first - before
+    place = np.empty(len(of), np.int64)
+    place[order] = np.arange(len(of)) - np.repeat(np.cumsum(inside) - inside, inside)
+    # Boxes of the window's images that come after the border.
+    second = np.repeat(place >= need[of], column("sizes", np.int32))
+    box = np.repeat(of.astype(np.int64), column("sizes", np.int32)) * len(class_ids) + column("classes", np.int32)
+    later = later + np.bincount(box[second], column("counts", np.int32)[second], later.size).astype(np.int64).reshape(later.shape)
     rows = []
     for i, seed in enumerate(own):
-        inside, need = order[starts[i]:starts[i + 1]], n_first - int(before[i])
-        if not 0 <= need <= len(inside):
+        if not 0 <= need[i] <= inside[i]:
             rows.append((seed, None, None))
             continue
-        second = later[i] + boxes[inside[need:]].sum(0, dtype=np.int64)
-        delta = target - (totals - second) / totals * 100.0
+        delta = target - (totals - later[i]) / totals * 100.0
         worst = int(np.argmax(np.abs(delta)))  # the lowest class id of equals
         rows.append((seed, class_ids[worst], float(delta[worst])))
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.float64()))],

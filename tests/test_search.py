@@ -59,6 +59,30 @@ def _brute_force(stems, boxes, seeds, weights, min_boxes, max_delta, non_negativ
     return best
 
 
+def test_digests_of_many_texts_equal_hashlib():
+    import hashlib
+
+    from boxwright.functions.digests import PrefixedDigests
+
+    # Up to three blocks of 64 bytes, with every length around their borders.
+    texts = [("é" * (i // 2) + "x" * (i % 2)).encode() for i in range(140)]
+    hashed = PrefixedDigests(texts)
+    for prefixes in ([b"1:", b"9:"], [b"-1234:"], [b"7" * 70 + b":", b"8" * 70 + b":"]):
+        digests = hashed.of(prefixes).transpose(1, 2, 0).astype("<u4").tobytes()
+        assert digests == b"".join(hashlib.md5(p + t).digest() for p in prefixes for t in texts)
+
+
+def test_images_near_the_border_travel_without_absent_classes():
+    import pyarrow as pa
+
+    from boxwright.operators import search
+
+    images = pa.RecordBatch.from_pylist([{"stem": f"img_{i}", "classes": [{"class": i, "n": 2}]} for i in range(200)])
+    # All images lie in the window, and each has boxes of one class.
+    (part,) = search._scan([images], [5], 200, (0, 2**64 - 1))
+    assert part.nbytes < 200 * 100
+
+
 def test_search_equals_brute_force_over_many_tasks(spark, monkeypatch):
     import random
 
