@@ -230,7 +230,8 @@ def tile_dataset(spark: SparkSession, root: str, out: str, side: int = 128, step
         F.concat(F.col("split"), F.lit("/"), name, F.lit(".png")).alias("rel_path"), "stem", F.col("tile_x").alias("xmin"),
         F.col("tile_y").alias("ymin"), (F.col("tile_x") + F.col("tile_width")).alias("xmax"),
         (F.col("tile_y") + F.col("tile_height")).alias("ymax"))
-    write_crops(crop_objects(cut, files.join(broadcast_bounded(paths.select("path")), "path", "left_semi")).checkpoint(), names, out)
+    files_cut = files.join(broadcast_bounded(paths.select("path")), "path", "left_semi")
+    write_crops(crop_objects(cut, files_cut, as_png=True).checkpoint(), names, out)
     # Each tile is an image of its own from here on, in the place of its image.
     surviving = tiles.withColumns({"width": F.col("tile_width"), "height": F.col("tile_height"),
                                    "filename": F.concat(name, F.lit(".png")), "stem": name}).withColumn("path", F.col("filename"))

@@ -100,14 +100,18 @@ def crop_problem() -> Column:
 def write_crops(crops: DataFrame, folders: list[str], out: str) -> None:
     """Create every class folder (even empty) and write each crop as PNG.
 
+    Crops that are PNG files already (``content`` instead of ``pixels``) are written as they are.
     Empty crops and those with an unsafe path are reported in ``_not_written``.
     """
     for folder in folders:
         os.makedirs(os.path.join(out, check_rel_path(folder)), exist_ok=True)
     crops.select("rel_path", crop_problem().alias("reason")).where("reason is not null").write.parquet(
         os.path.join(out, "_not_written"))
-    todo = crops.where(crop_problem().isNull()).select("rel_path", "crop_width", "crop_height", "pixels")
-    write_named_files(todo.mapInArrow(_encode_crops, "rel_path string, content binary"), out)
+    todo = crops.where(crop_problem().isNull())
+    if "content" not in crops.columns:
+        todo = todo.select("rel_path", "crop_width", "crop_height", "pixels").mapInArrow(
+            _encode_crops, "rel_path string, content binary")
+    write_named_files(todo, out)
 
 
 # --- TFRecord ----------------------------------------------------------------------

@@ -165,6 +165,15 @@ def test_exports_hold_the_converted_boxes(spark, street):
             assert r.n_yolo == 0
 
 
+def test_crops_leave_their_task_as_files(spark, street):
+    root, stems, pixels = street
+    boxes = spark.createDataFrame([("a.png", stems[0], 3, 5, 40, 30), ("none.png", stems[0], 7, 7, 7, 9)],
+                                  "rel_path string, stem string, xmin int, ymin int, xmax int, ymax int")
+    crops = crop_objects(boxes, spark.read.parquet(os.path.join(root, "image_files.parquet")), as_png=True)
+    files = {r.rel_path: bytes(r.content) for r in crops.collect()}
+    assert (png.decode(files["a.png"])[0] == pixels[0][5:30, 3:40]).all() and files["none.png"] == b""
+
+
 def test_tiles_are_cut_and_exported(spark, street, scratch):
     root, stems, pixels = street
     out = os.path.join(scratch, "tiles")
