@@ -70,6 +70,21 @@ def test_headers_and_moments(spark, scratch):
     assert pooled["g"]["std"] == pytest.approx(36.400549, abs=1e-6)
 
 
+def test_moments_are_exact():
+    import pyarrow as pa
+    from fractions import Fraction
+
+    images = [_img(60 + i, 83, 3, i) for i in range(5)]
+    files = pa.RecordBatch.from_pydict({"path": [f"{i}.png" for i in range(5)], "content": [png.encode_rgb(i) for i in images]})
+    (moments,) = pixels._moments([files])
+    for row, image in zip(moments.to_pylist(), images):
+        for i, c in enumerate("rgb"):
+            values = image[..., i].ravel().tolist()
+            mean, squares = Fraction(sum(values), len(values)), sum(v * v for v in values)
+            assert row[f"mean_{c}"] == float(mean) and row[f"sum_sq_{c}"] == squares
+            assert row[f"var_{c}"] == float(Fraction(squares, len(values)) - mean * mean)
+
+
 def test_crops_are_clamped(spark, scratch):
     px = _img(10, 12, 3, 9)
     root = _files(spark, os.path.join(scratch, "t"), [("a.png", png_bytes(px, filters=[1]))])
