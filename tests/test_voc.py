@@ -138,6 +138,14 @@ def test_current_version_is_newest(spark, scratch):
     assert revs[0]["changed_boxes"] == 2
 
 
+def test_contents_are_not_broadcast(spark, scratch):
+    write_tables(spark, scratch, label_files=label_rows([(f"a{i}", voc("a.png", 10, 10, [])) for i in range(5)]))
+    current = Dataset(spark, scratch).current
+    # Even a small table: its contents take far more room than its files.
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_parse_runs_once_per_row(spark, small):
     boxes = Dataset(spark, small, persist=False).boxes
     plan = boxes._jdf.queryExecution().executedPlan().toString()
