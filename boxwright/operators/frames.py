@@ -105,5 +105,6 @@ def choose_frames(images: DataFrame, most: int = 3) -> DataFrame:
         decided = decided.unionByName(alone.select(F.col("a").alias("fingerprint"), F.col("a").alias("kept_print")))
         pairs = rest
     keepers = first.select(F.col("fingerprint").alias("kept_print"), F.col("first_stem").alias("kept_stem"))
-    return images.join(decided.join(keepers, "kept_print"), "fingerprint").select(
+    # Tables of fingerprints compress well, so estimates are too low here as well.
+    return images.join(decided.join(keepers.hint("merge"), "kept_print").hint("merge"), "fingerprint").select(
         "stem", "fingerprint", (F.col("stem") == F.col("kept_stem")).alias("kept"), "kept_stem")
