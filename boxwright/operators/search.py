search_balanced_split: halve the window around the border

Symptom: the search shuffled almost three times the size of its input tables.
Evidence: over 0.12 GB it wrote 336 MB of shuffle, 320 MB of it partial results; most of these were the images in each seed's window, which reached 6 standard deviations to each side of the expected border.
Fix: the window reaches 3 standard deviations; about one seed in 370 misses its border and is scored again with a wider window, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1767 s, shuffle 1.23 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 55 -> 66 s, peak JVM execution memory of a task 249 -> 249 MB; at 6 GB of input CPU 9283 -> 7379 s, shuffle 4.17 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 72 -> 62 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1787 -> 1850 s, shuffle 1.23 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 68 -> 70 s, peak JVM execution memory of a task 249 -> 249 MB.

@@ -4,7 +4,7 @@ For seed ``s`` the images are ordered by ``md5('<s>:<stem>'), stem`` and the
 first ``n`` form the first set; only that set is scored.
 
 Images are dealt to tasks once.  Every task goes through all seeds by itself.
-Digests are spread evenly, so the ``n``-th one is almost surely found in a narrow
+Digests are spread evenly, so the ``n``-th one is nearly always found in a narrow
 window around its expected place.  For each seed a task therefore reports
 
 - how many of its images lie before the window,
@@ -39,8 +39,9 @@ BLOCK = 16
 IMAGES_PER_TASK = 20_000
 # Digests made at once: their arrays fit into a processor's cache.
 AT_ONCE = 16_384
-# Half the window, in standard deviations of the border's place.
-WINDOW = 6.0
+# Half the window, in standard deviations of the border's place.  The images inside are
+# shuffled for every seed; at 3, one seed in 370 misses its border and is scored again.
+WINDOW = 3.0
 
 RESULT_SCHEMA = "seed bigint, class_id int, score double"
 PARTIAL_SCHEMA = ("block int, before binary, beyond binary, seeds binary, digests binary, sizes binary, "

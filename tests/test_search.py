@@ -83,6 +83,22 @@ def test_images_near_the_border_travel_without_absent_classes():
     assert part.nbytes < 200 * 100
 
 
+def test_window_holds_few_images_and_nearly_every_border():
+    import numpy as np
+    import pyarrow as pa
+
+    from boxwright.operators import search
+
+    n, n_first, seeds = 10_000, 7_000, range(1, 161)
+    images = pa.RecordBatch.from_pylist([{"stem": f"img_{i}", "classes": [{"class": 0, "n": 1}]} for i in range(n)])
+    before, inside = [], []
+    for part in search._scan([images], seeds, 1, search._window(n, n_first, search.WINDOW)):
+        before += np.frombuffer(part.column("before")[0].as_py(), np.int64).tolist()
+        inside += np.bincount(np.frombuffer(part.column("seeds")[0].as_py(), np.int32), minlength=search.BLOCK).tolist()
+    assert sum(inside) < 0.03 * n * len(seeds)
+    assert sum(b <= n_first <= b + i for b, i in zip(before, inside)) >= 0.98 * len(seeds)
+
+
 def test_search_equals_brute_force_over_many_tasks(spark, monkeypatch):
     import random
 
