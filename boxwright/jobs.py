write_yolo_export: make boxes and label files once

Symptom: writing a YOLO export took several times the CPU time of parsing its annotations.
Evidence: label lines were made twice, for the files and for the result, and boxes a third time for the rejects; each time, Spark moved the bounds check down to the annotation texts, so the texts of a box's corners were converted dozens of times.
Fix: the surviving boxes, with whole-number corners, and the label files are each written once to the job's work folder and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1670 -> 1171 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 7290 -> 3992 s, shuffle 2.15 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.67 GB, longest task 170 -> 164 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1578 -> 1157 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -445,7 +445,7 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
 
 
 def _written(df: DataFrame, out: str, name: str) -> DataFrame:
-    """Write a table that is also the result, and read it back."""
+    """Write a table that is also the result or used several times, and read it back."""
     df.write.mode("errorifexists").parquet(f"{out}/{name}")
     return df.sparkSession.read.parquet(f"{out}/{name}")
 
@@ -508,11 +508,14 @@ def write_yolo_export(spark: SparkSession, root: str, out: str | None = None,
     ds = _ds(spark, root)
     cmap = tax.ClassMap(compact=True)
     assignment = ds.assignment(split)
-    files = yolo_label_files(assignment, box_ops.yolo_label_lines(ds.surviving(cmap)))
+    # Boxes and label files are read several times.  The bounds check names every corner many
+    # times, and would convert the corner's text each time if it read the parsed annotations.
+    surviving = _written(ds.surviving(cmap), ds.work, "surviving")
+    files = _written(yolo_label_files(assignment, box_ops.yolo_label_lines(surviving)), ds.work, "label_files")
     folder = _out(spark, "yolo_export", out)
     write_yolo(files, paths(assignment, prefix, "png"), tax.class_names(ds.resolution(cmap)), folder,
                ds.split_names(split), name, prefix)
-    write_yolo_rejects(box_ops.yolo_reject_counts(ds.surviving(cmap), assignment), folder)
+    write_yolo_rejects(box_ops.yolo_reject_counts(surviving, assignment), folder)
     return files.select("split", "stem", "rel_path", "content", "n_lines")
 
 

@@ -2,6 +2,7 @@ import json
 import os
 
 import pytest
+from helpers import MINI_CATALOG, T0, label_rows, voc, write_tables
 from pyspark.sql import functions as F
 
 from boxwright import jobs
@@ -81,6 +82,24 @@ def test_yolo_export(spark, small, scratch):
         assert all(line.startswith("data/train2018/") for line in fh.read().splitlines())
 
 
+def test_yolo_export_converts_texts_once_and_keeps_odd_images(spark, scratch):
+    # Made-up annotations: a repeated box, one outside its image, an unknown image width, and no objects.
+    box, outside = (0, 10, 20, 26, 36), (0, 600, 400, 700, 500)
+    docs = [("a", voc("a.png", 640, 480, [box, outside, box])), ("b", voc("b.png", "", 480, [box])),
+            ("c", voc("c.png", 640, 480, []))]
+    images = [(f"images/session=s1/{stem}.png", "s1", T0, 3, b"png") for stem, _ in docs]
+    root = write_tables(spark, os.path.join(scratch, "in"), label_rows(docs), images, catalog=MINI_CATALOG)
+    out = os.path.join(scratch, "out")
+    files = jobs.write_yolo_export(spark, root, out=out)
+    line = "0 0.028125 0.058333 0.025000 0.033333\n"
+    assert sorted((r["stem"], r["content"], r["n_lines"]) for r in files.collect()) == [
+        ("a", line + line, 2), ("b", "", 0), ("c", "", 0)]
+    rejects = spark.read.csv(os.path.join(out, "bounds_rejects"), header=True).collect()
+    assert [tuple(r) for r in rejects] == [("train2018", "x", "2")]
+    # The result is read from the stored label files, not made from annotation texts again.
+    assert "rlike" not in files._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_label_map_round_trip(spark, small, scratch):
     rows = jobs.write_label_map(spark, small, out=scratch)
     back = exports.read_label_map(spark, os.path.join(scratch, "label_map.json"), id_base=1)
