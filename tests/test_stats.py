@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from boxwright import jobs
 from boxwright.dataset import Dataset
 from boxwright.operators import boxes as box_ops
+from boxwright.operators import splits
 from boxwright.operators import stats as stat_ops
 from boxwright.operators.taxonomy import ClassMap
-from helpers import mini_dataset
+from helpers import MINI_CATALOG, T0, label_rows, mini_dataset, voc, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,25 @@ def test_coco_bbox_anchor(spark, mini):
     assert top[("a.xml", 0)] == [10, 20, 16, 16] and bottom[("a.xml", 0)] == [10, 36, 16, 16]
 
 
+def test_box_counts_match_files_once_and_skip_unpaired_images(spark, scratch, monkeypatch):
+    # Made-up annotations: "twice" has two images, "empty" an empty one and "alone" none; "ok" repeats a box.
+    box = (0, 10, 20, 26, 36)
+    docs = [(stem, voc(f"{stem}.png", 640, 480, [box, box])) for stem in ("ok", "twice", "empty", "alone")]
+    images = [(f"images/session={s}/{stem}.png", s, T0, size, b"png"[:size])
+              for stem, s, size in (("ok", "s1", 3), ("twice", "s1", 3), ("twice", "s2", 3), ("empty", "s1", 0))]
+    root = write_tables(spark, os.path.join(scratch, "in"), label_rows(docs), images, catalog=MINI_CATALOG)
+    plans, split_by_ratio = [], splits.split_by_ratio
+
+    def spied(paired, *args):
+        plans.append(paired._jdf.queryExecution().optimizedPlan().toString())
+        return split_by_ratio(paired, *args)
+
+    monkeypatch.setattr(splits, "split_by_ratio", spied)
+    assert [tuple(r) for r in jobs.box_counts(spark, root).collect()] == [(1, "train2018", 2)]
+    # The split reads its images several times, so they must be a stored table by then.
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_distribution_and_worst_delta(spark, mini):
     ds = Dataset(spark, mini)
     assignment = spark.createDataFrame([("a", "train", 1, 1), ("b", "train", 1, 2), ("c", "val", 2, 3),
